@@ -84,10 +84,25 @@ def maintain_weekly_receivables(
     return writer.start()
 
 
+def ledger_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the ledger extract of ``data_dir``.
+
+    The extract is either one ``ledger.parquet`` file or a ``ledger.parquet``
+    folder of part files.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/ledger.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return path.toString(), "*.parquet"
+    return data_dir, "ledger.parquet"
+
+
 def ledger_stream_ingest(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Cleaned ledger built by streaming the ledger extract of ``data_dir``."""
     run = run_folder(spark, "ledger_stream_ingest")
-    ingest_ledger_files(spark, data_dir, f"{run}/ledger", f"{run}/_checkpoint", file_glob="ledger.parquet")
+    source, pattern = ledger_source(spark, data_dir)
+    ingest_ledger_files(spark, source, f"{run}/ledger", f"{run}/_checkpoint", file_glob=pattern)
     return spark.read.parquet(f"{run}/ledger")
 
 
@@ -95,7 +110,8 @@ def open_receivables_stream(spark: SparkSession, data_dir: str, cfg: ForecastCon
     """Weekly open-invoice cash kept current from a stream of the ledger extract of ``data_dir``."""
     run = run_folder(spark, "open_receivables_stream")
     paths = InputPaths.in_folder(data_dir)
+    source, pattern = ledger_source(spark, data_dir)
     maintain_weekly_receivables(
-        spark, data_dir, paths, f"{run}/ledger", f"{run}/weekly", f"{run}/_checkpoint", cfg, file_glob="ledger.parquet"
+        spark, source, paths, f"{run}/ledger", f"{run}/weekly", f"{run}/_checkpoint", cfg, file_glob=pattern
     )
     return spark.read.parquet(f"{run}/weekly")
