@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,16 @@ class BusinessDays:
 
     @classmethod
     def from_calendar(cls, calendar: DataFrame) -> "BusinessDays":
-        """Build the lookup from a business calendar (see ``operators.calendar``)."""
-        span = calendar.select(
-            F.min("calendar_date").alias("lo"), F.max("calendar_date").alias("hi"), F.count("*").alias("n")
-        ).first()
-        days = (span["hi"] - span["lo"]).days + 1
-        if days > MAX_CALENDAR_DAYS or span["n"] != days:
-            raise ValueError(f"calendar must be a gap-free span of at most {MAX_CALENDAR_DAYS} days")
-        packed = calendar.select(
+        """Build the lookup from a business calendar (see ``operators.calendar``).
+
+        One small aggregate brings the span's offsets to the driver, like the
+        build side of a broadcast join; the span is checked to be gap-free and
+        bounded first.
+        """
+        row = calendar.agg(
+            F.min("calendar_date").alias("lo"),
+            F.max("calendar_date").alias("hi"),
+            F.count(F.lit(1)).alias("n"),
             F.sort_array(
                 F.collect_list(
                     F.struct(
@@ -47,27 +50,43 @@ class BusinessDays:
                         F.datediff("next_business_date", "calendar_date").alias("fwd"),
                     )
                 )
-            ).alias("days")
-        ).first()["days"]
-        return cls(span["lo"], tuple(r["adj"] for r in packed), tuple(r["fwd"] for r in packed))
+            ).alias("days"),
+        ).first()
+        days = (row["hi"] - row["lo"]).days + 1
+        if days > MAX_CALENDAR_DAYS or row["n"] != days:
+            raise ValueError(f"calendar must be a gap-free span of at most {MAX_CALENDAR_DAYS} days")
+        packed = row["days"]
+        return cls(row["lo"], tuple(r["adj"] for r in packed), tuple(r["fwd"] for r in packed))
+
+    @staticmethod
+    def _table(offsets: tuple[int, ...]) -> Column:
+        # One text literal that constant folding turns into an array literal.
+        return F.split(F.lit(",".join(str(o) for o in offsets)), ",").cast("array<int>")
+
+    @cached_property
+    def _adjust_table(self) -> Column:
+        return self._table(self.adjust_offsets)
+
+    @cached_property
+    def _forward_table(self) -> Column:
+        return self._table(self.forward_offsets)
 
-    def _offset(self, d: Column, offsets: tuple[int, ...], outside: Column) -> Column:
+    def _offset(self, d: Column, table: Column, size: int, outside: Column) -> Column:
         idx = F.datediff(d, F.lit(self.first_day))
-        inside = (idx >= 0) & (idx < len(offsets))
-        table = F.lit(list(offsets)).cast("array<int>")
+        inside = (idx >= 0) & (idx < size)
         return F.when(inside, F.try_element_at(table, idx + 1)).otherwise(outside)
 
     def adjust(self, d: Column) -> Column:
         """Business-day adjusted date (weekend and holiday rules of the calendar)."""
         wd = F.weekday(d)
         outside = F.when(wd == 5, -1).when(wd == 6, 1).otherwise(0)
-        return F.date_add(d, self._offset(d, self.adjust_offsets, outside))
+        return F.date_add(d, self._offset(d, self._adjust_table, len(self.adjust_offsets), outside))
 
     def next_business(self, d: Column) -> Column:
         """First business day on or after ``d``; never moves backwards."""
         wd = F.weekday(d)
         outside = F.when(wd == 5, 2).when(wd == 6, 1).otherwise(0)
-        return F.date_add(d, self._offset(d, self.forward_offsets, outside))
+        return F.date_add(d, self._offset(d, self._forward_table, len(self.forward_offsets), outside))
 
     def snap(self, d: Column, weekdays: Column) -> Column:
         """Move ``d`` to the first preferred weekday that is a business day.

@@ -20,6 +20,21 @@ def serial_to_date(serial: Column) -> Column:
     return F.date_add(F.lit(SERIAL_EPOCH), days)
 
 
+def serial_of(d: dt.date) -> float:
+    """Spreadsheet serial number of a date."""
+    return float((d - SERIAL_EPOCH).days)
+
+
+def serial_on_or_after(serial: Column, d: dt.date) -> Column:
+    """Whether a serial decodes to ``d`` or later.
+
+    floor(s) >= k holds exactly when s >= k for a whole k, so this is a plain
+    column-against-literal comparison that parquet can use to skip row
+    groups before any decoding.
+    """
+    return serial >= F.lit(serial_of(d))
+
+
 def weekday_name(d: Column) -> Column:
     """English weekday name of a date, null for null."""
     return F.date_format(d, "EEEE")

@@ -114,17 +114,17 @@ def holiday_flag(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None
 # Open receivables ------------------------------------------------------------------
 def snap_due_dates(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
-    return receivables.snap_due_dates(c.ledger, c.profile_numbers, c.business_days, c.cfg)
+    return receivables.snap_due_dates(c.open_ledger, c.profile_numbers, c.business_days, c.cfg)
 
 
 def due_date_fallback(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
-    return receivables.due_date_fallback(c.ledger, c.profile_numbers, c.business_days, c.cfg)
+    return receivables.due_date_fallback(c.open_ledger, c.profile_numbers, c.business_days, c.cfg)
 
 
 def date_open_invoices(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
-    dated = receivables.date_open_invoices(c.ledger, c.ladders, c.profile_numbers, c.business_days, c.cfg)
+    dated = receivables.date_open_invoices(c.open_ledger, c.ladders, c.profile_numbers, c.business_days, c.cfg)
     return dated.select(
         "ref_nbr", "company", "company_id", "cust_id", "customer_name", "doc_date", "amount", "predicted_date"
     )
@@ -132,7 +132,7 @@ def date_open_invoices(spark: SparkSession, data_dir: str, cfg: ForecastConfig |
 
 def rung_candidate_dates(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
-    return receivables.rung_candidate_dates(c.ledger, c.ladders, c.profile_numbers, c.business_days, c.cfg)
+    return receivables.rung_candidate_dates(c.open_ledger, c.ladders, c.profile_numbers, c.business_days, c.cfg)
 
 
 def receivables_detail(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
@@ -180,13 +180,13 @@ def cutoff_sweep_receivables(
 
 def cutoff_window_dating(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
-    return receivables.cutoff_window_dating(c.ledger, c.ladders, c.profile_numbers, c.business_days, c.cfg)
+    return receivables.cutoff_window_dating(c.open_ledger, c.ladders, c.profile_numbers, c.business_days, c.cfg)
 
 
 def extended_ladder_dating(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
     return receivables.extended_ladder_dating(
-        c.ledger, c.customer_statistics, c.profile_numbers, c.business_days, c.cfg
+        c.open_ledger, c.customer_statistics, c.profile_numbers, c.business_days, c.cfg
     )
 
 
@@ -194,12 +194,12 @@ def grain_fallback_dating(spark: SparkSession, data_dir: str, cfg: ForecastConfi
     c = _ctx(spark, data_dir, cfg)
     grains = {g: statistics.GRAINS[g] for g in ("company,cust_id", "company_id", "company")}
     stats = statistics.lag_statistics(c.history, grains=grains)
-    return receivables.grain_fallback_dating(c.ledger, stats, c.profile_numbers, c.business_days, c.cfg)
+    return receivables.grain_fallback_dating(c.open_ledger, stats, c.profile_numbers, c.business_days, c.cfg)
 
 
 def forward_business_day_shift(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
-    return receivables.forward_business_day_shift(c.ledger, c.customer_statistics, c.business_days, c.cfg)
+    return receivables.forward_business_day_shift(c.open_ledger, c.customer_statistics, c.business_days, c.cfg)
 
 
 def lag_model_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:

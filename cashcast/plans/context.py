@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
 from cashcast.functions.business_days import BusinessDays
+from cashcast.functions.dates import serial_on_or_after
 from cashcast.operators import behaviour, calendar, ledger, plan, receivables, statistics
 from cashcast.sources import readers
 
@@ -38,6 +40,25 @@ class InputPaths:
         return cls(p("ledger"), p("revenue_plan"), p("customer_map"), p("owner_map"), p("holiday_calendar"))
 
 
+# Business-day lookups already built in this process, keyed by the holiday
+# file (path, modification time and length) and the calendar parameters, so
+# that runs over the same holiday list do not rebuild the calendar.
+_LOOKUPS: dict[tuple, BusinessDays] = {}
+
+
+def _calendar_key(spark: SparkSession, path: str | None, cfg: ForecastConfig) -> tuple | None:
+    if not path:
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getContentSummary(hpath)
+    stamp = fs.getFileStatus(hpath).getModificationTime()
+    return (hpath.toString(), stamp, status.getLength(), cfg.holiday_kinds, cfg.calendar_start, cfg.calendar_end)
+
+
 class ForecastContext:
     def __init__(
         self,
@@ -61,10 +82,30 @@ class ForecastContext:
     def raw_ledger(self) -> DataFrame:
         return readers.read_ledger(self.spark, self.paths.ledger)
 
+    def raw_ledger_where(self, cond) -> DataFrame:
+        """Raw ledger rows passing ``cond``, tested at the scan when possible."""
+        if "raw_ledger" in self.__dict__:
+            return self.raw_ledger.filter(cond)
+        return readers.read_ledger(self.spark, self.paths.ledger, where=cond)
+
     @cached_property
     def ledger(self) -> DataFrame:
         return ledger.clean_ledger(self.raw_ledger)
 
+    @cached_property
+    def open_ledger(self) -> DataFrame:
+        """Cleaned open rows that can be within the forecasting window.
+
+        The status and earliest invoice date are tested on the raw columns,
+        where parquet can skip whole row groups; cleaning is row by row, so
+        filtering first gives the same rows as filtering the cleaned ledger.
+        """
+        earliest = self.cfg.cutoff - dt.timedelta(days=self.cfg.max_age_days)
+        raw = self.raw_ledger_where(
+            (F.col("status") == ledger.OPEN) & serial_on_or_after(F.col("doc_date"), earliest)
+        )
+        return ledger.clean_ledger(raw)
+
     @cached_property
     def raw_plan(self) -> DataFrame:
         return readers.read_revenue_plan(self.spark, self.paths.revenue_plan)
@@ -92,16 +133,25 @@ class ForecastContext:
 
     @cached_property
     def business_days(self) -> BusinessDays:
+        key = _calendar_key(self.spark, self.paths.holiday_calendar, self.cfg)
+        if key is not None and key in _LOOKUPS:
+            return _LOOKUPS[key]
         pad = dt.timedelta(days=31)
         wide = calendar.business_calendar(
             self.spark, self.holidays, self.cfg.calendar_start - pad, self.cfg.calendar_end + pad
         )
-        return BusinessDays.from_calendar(wide)
+        lookup = BusinessDays.from_calendar(wide)
+        if key is not None:
+            _LOOKUPS[key] = lookup
+        return lookup
 
     # Customer habits ----------------------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
-        return statistics.history_rows(self.ledger, self.cfg.history_start)
+        raw = self.raw_ledger_where(
+            (F.col("status") == ledger.SETTLED) & serial_on_or_after(F.col("collection_date"), self.cfg.history_start)
+        )
+        return statistics.history_rows(ledger.clean_ledger(raw), self.cfg.history_start)
 
     @cached_property
     def statistics(self) -> DataFrame:
@@ -135,7 +185,7 @@ class ForecastContext:
     @cached_property
     def detail(self) -> DataFrame:
         return receivables.receivables_detail(
-            self.ledger, self.ladders, self.profile_numbers, self.business_days, self.cfg
+            self.open_ledger, self.ladders, self.profile_numbers, self.business_days, self.cfg
         )
 
     # Plan -----------------------------------------------------------------------

@@ -64,8 +64,14 @@ def read_table(
     schema: StructType,
     renames: dict[str, str] | None = None,
     fmt: str | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Read a parquet or CSV table and conform it to ``schema``."""
+    """Read a parquet or CSV table and conform it to ``schema``.
+
+    ``where`` is a filter on the stored columns. On parquet it is applied
+    before conforming, so that it reaches the scan as a pushed filter; it
+    should be a superset test (it may keep rows that later filters drop).
+    """
     kind = _fmt(path, fmt)
     if kind == "csv":
         raw = (
@@ -74,8 +80,11 @@ def read_table(
             .option("inferSchema", False)
             .csv(path)
         )
-    else:
-        raw = spark.read.parquet(path)
+        out = conform(raw, schema, renames)
+        return out.filter(where) if where is not None else out
+    raw = spark.read.parquet(path)
+    if where is not None:
+        raw = raw.filter(where)
     return conform(raw, schema, renames)
 
 
@@ -83,8 +92,8 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_ledger(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    return read_table(spark, path, schemas.LEDGER, schemas.LEDGER_CSV_NAMES, fmt)
+def read_ledger(spark: SparkSession, path: str, fmt: str | None = None, where: Column | None = None) -> DataFrame:
+    return read_table(spark, path, schemas.LEDGER, schemas.LEDGER_CSV_NAMES, fmt, where)
 
 
 def read_revenue_plan(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
