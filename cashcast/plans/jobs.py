@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
-from cashcast.operators import behaviour, plan, receivables
+from cashcast.operators import behaviour, calendar, plan, quality, receivables
 from cashcast.plans.context import ForecastContext, InputPaths
 from cashcast.sources.sinks import mark_run_complete, output_path, run_is_complete, write_output
 
@@ -42,6 +42,27 @@ class RunWriter:
         return output_path(self.root, name, self.run_id)
 
 
+def calendar_job(ctx: ForecastContext, out: RunWriter, years: tuple[int, int] | None = None) -> DataFrame:
+    """Write the business calendar and the merged holiday list for reuse by later jobs."""
+    first, last = years or (ctx.cfg.calendar_start.year, ctx.cfg.calendar_end.year)
+    generated = calendar.us_federal_holidays(ctx.spark, first, last)
+    out.write(calendar.merge_holiday_lists(generated, ctx.holiday_list), "holiday_dates")
+    return out.write(ctx.calendar, "business_calendar")
+
+
+def ledger_checks_job(ctx: ForecastContext, out: RunWriter) -> DataFrame:
+    """Write rows the forecast drops or misreads, with reasons, and the quality profile."""
+    out.write(quality.ledger_quarantine(ctx.raw_ledger), "ledger_quarantine")
+    return out.write(quality.ledger_quality_profile(ctx.raw_ledger, ctx.ledger), "ledger_quality_profile")
+
+
+def dashboards_job(ctx: ForecastContext, out: RunWriter, detail: DataFrame, records: DataFrame) -> DataFrame:
+    """Write the plan dashboard and one dashboard of both sources."""
+    fc = out.write(plan.forecast_dashboard(records, ctx.owners), "forecast_dashboard")
+    ar = receivables.receivables_dashboard(detail)
+    return out.write(ar.unionByName(fc).select(*receivables.DASHBOARD_COLUMNS), "combined_dashboard")
+
+
 def prepare_inputs_job(ctx: ForecastContext, out: RunWriter) -> ForecastContext:
     """Write cleaned ledger, normalised plan and mapping and weekday shares.
 
@@ -90,11 +111,16 @@ def cash_forecast_run_job(
     out = RunWriter(spark, root, run_id, resume)
     if resume and run_is_complete(spark, root, run_id):
         return spark.read.parquet(out.path("weekly_cash"))
-    ctx = prepare_inputs_job(ForecastContext(spark, paths, cfg), out)
+    base = ForecastContext(spark, paths, cfg)
+    calendar_job(base, out)
+    ledger_checks_job(base, out)
+    ctx = prepare_inputs_job(base, out)
     ar = receivables_report_job(ctx, out).select(F.lit("receivables").alias("source"), "week", "amount", "earliest_date")
     pl = plan_to_cash_job(ctx, out).select(
         F.lit("plan").alias("source"), "week", "amount", F.col("earliest_pay_date").alias("earliest_date")
     )
+    if paths.owner_map:
+        dashboards_job(ctx, out, spark.read.parquet(out.path("receivables_detail")), spark.read.parquet(out.path("forecast_records")))
     weekly = out.write(ar.unionByName(pl), "weekly_cash")
     mark_run_complete(spark, root, run_id, out.written)
     return weekly
