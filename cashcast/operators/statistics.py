@@ -1,9 +1,13 @@
 """Payment-lag statistics at several customer and company grains.
 
-All five grains are computed in one pass with GROUPING SETS. The exact
-percentile and mode aggregates keep a value-to-count map per group, so they
-combine partially on the map side and their memory grows with the number of
-distinct lag values (a few hundred whole days), not with the number of rows.
+Exact statistics are computed from a histogram. One GROUPING SETS pass
+counts the rows of every (grain group, value) pair with an ordinary hash
+aggregate that combines on the map side, so only distinct pairs are
+shuffled. Lags are whole or half days, so a group has a few hundred distinct
+values however many invoices it has, and a customer holding a third of the
+ledger costs no more than any other. Every measure then follows from the
+histogram: count, sums for mean and variance, min, max, the mode, and the
+percentiles through ``percentile`` with a frequency column.
 """
 
 from __future__ import annotations
@@ -97,6 +101,25 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
+def _from_histogram(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """The sixteen measures per ``keys`` group of a (keys, v, n) histogram."""
+    v, n = F.col("v"), F.col("n")
+    total = F.sum(n)
+    s1 = F.sum(v * n)
+    s2 = F.sum(v * v * n)
+    fr = F.array(*[F.lit(f) for f in _FRACTIONS])
+    g = hist.groupBy(*keys).agg(
+        total.alias("count"),
+        (s1 / total).alias("mean"),
+        F.when(total > 1, F.greatest((s2 - s1 * s1 / total) / (total - 1), F.lit(0.0))).alias("variance"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.min_by(v, F.struct(-n, v)).alias("mode"),
+        F.percentile(v, fr, n).alias("_q"),
+    )
+    return _finish(g.withColumn("stddev", F.sqrt("variance")))
+
+
 def lag_statistics(
     rows: DataFrame,
     value: str = "dso_days",
@@ -108,23 +131,39 @@ def lag_statistics(
     Percentiles interpolate linearly at position q * (n - 1) of the sorted
     values; the mode is the most frequent value, the smallest on ties;
     standard deviation and variance are sample measures, null for one value.
+    With ``approximate`` the percentiles come from mergeable sketches over
+    the rows instead.
     """
     grains = grains or GRAINS
     x = F.col(value).cast("double")
-    g = rows.groupingSets([list(cols) for cols in grains.values()], *KEY_COLUMNS).agg(
-        F.grouping_id().alias("_gid"), *_measures(x, approximate)
-    )
+    if approximate:
+        g = _finish(
+            rows.groupingSets([list(cols) for cols in grains.values()], *KEY_COLUMNS).agg(
+                F.grouping_id().alias("_gid"), *_measures(x, True)
+            )
+        )
+    else:
+        hist = (
+            rows.withColumn("v", x)
+            .groupingSets([list(cols) + ["v"] for cols in grains.values()], *KEY_COLUMNS, "v")
+            .agg((F.grouping_id() / 2).cast("int").alias("_gid"), F.count(F.lit(1)).alias("n"))
+        )
+        g = _from_histogram(hist, ["_gid", *KEY_COLUMNS])
     name = F.lit(None).cast("string")
     for grain, cols in grains.items():
         name = F.when(F.col("_gid") == _grouping_id(cols), F.lit(grain)).otherwise(name)
-    return _finish(g).select(name.alias("grain"), *KEY_COLUMNS, *MEASURES)
+    return g.select(name.alias("grain"), *KEY_COLUMNS, *MEASURES)
 
 
 def customer_statistics(rows: DataFrame, value: str = "dso_days", approximate: bool = False) -> DataFrame:
     """Statistics at grain (company, cust_id) only, with a plain group-by."""
     x = F.col(value).cast("double")
-    g = rows.groupBy("company", "cust_id").agg(*_measures(x, approximate))
-    return _finish(g).select("company", "cust_id", *MEASURES)
+    if approximate:
+        g = _finish(rows.groupBy("company", "cust_id").agg(*_measures(x, True)))
+    else:
+        hist = rows.groupBy("company", "cust_id", x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        g = _from_histogram(hist, ["company", "cust_id"])
+    return g.select("company", "cust_id", *MEASURES)
 
 
 def statistics_at(stats: DataFrame, grain: str) -> DataFrame:
