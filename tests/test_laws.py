@@ -138,3 +138,43 @@ def test_snapshot_merge_keeps_latest(spark, folder):
     latest = raw.groupBy(*keys).agg(F.max("extracted_at").alias("m"))
     got = merged.select(*keys, F.col("extracted_at").alias("m"))
     assert latest.exceptAll(got).count() == 0
+
+
+def test_forecast_run_is_both_reports(spark, folder):
+    run = {(r.source, r.week): (r.amount, r.earliest_date) for r in catalog.cash_forecast_run(spark, folder).collect()}
+    detail = catalog.receivables_detail(spark, folder).filter(F.col("week").isNotNull())
+    first = {r.week: r.d for r in detail.groupBy("week").agg(F.min("final_date").alias("d")).collect()}
+    expect = {("receivables", w): (a, first[w]) for w, a in _weekly(spark, folder).items()}
+    for r in catalog.plan_to_cash_report(spark, folder).collect():
+        expect[("plan", r.week)] = (r.amount, r.earliest_pay_date)
+    assert run == expect
+
+
+def test_approximate_percentiles_are_within_one_percent(spark, folder):
+    exact = catalog.lag_statistics(spark, folder)
+    approx = catalog.lag_statistics_approx(spark, folder)
+    keys = ["grain", "company", "company_id", "customer_name", "cust_id"]
+    pairs = exact.alias("e").join(approx.alias("a"), [F.col(f"e.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys])
+    assert pairs.count() == exact.count() == approx.count()
+    same = ["count", "min", "max", "range", "mode"]
+    bad = pairs.filter(" OR ".join(f"NOT (e.{c} <=> a.{c})" for c in same))
+    assert bad.count() == 0
+    rows = catalog.clean_ledger(spark, folder).filter(
+        (F.col("status") == "past") & (F.col("collection_date") >= F.lit(dt.date(2024, 1, 1))) & F.col("dso_days").isNotNull()
+    )
+    cust = approx.filter(F.col("grain") == "company,cust_id").select("company", "cust_id", "median", "p80")
+    ranks = rows.join(cust, ["company", "cust_id"]).groupBy("company", "cust_id").agg(
+        F.avg((F.col("dso_days") <= F.col("median")).cast("double")).alias("le50"),
+        F.avg((F.col("dso_days") < F.col("median")).cast("double")).alias("lt50"),
+        F.avg((F.col("dso_days") <= F.col("p80")).cast("double")).alias("le80"),
+        F.avg((F.col("dso_days") < F.col("p80")).cast("double")).alias("lt80"),
+    )
+    off = ranks.filter("le50 < 0.49 OR lt50 > 0.51 OR le80 < 0.79 OR lt80 > 0.81")
+    assert off.count() == 0
+
+
+def test_relative_ladder_gaps(spark, folder):
+    for r in catalog.ladder_relative_thinning(spark, folder).collect():
+        lad = list(r.ladder)
+        assert lad == sorted(lad)
+        assert all(b > a * 1.2 for a, b in zip(lad, lad[1:]))
