@@ -2,8 +2,11 @@
 
 The model is replayed at an earlier cutoff using only what was known then:
 statistics and weekday profiles from payments made on or before that date.
-The invoices open at that date and since settled are dated, and their
-predicted cash per forecast week is compared with what actually arrived.
+Every invoice open at that date is dated: those settled since, whose payment
+date is known, and those still open in the ledger, which count as not paid
+in any week up to the ledger's snapshot. Predicted cash per forecast week is
+compared with what actually arrived; the error in days is measured on the
+settled ones.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cashcast.functions.dates import forecast_week
 from cashcast.operators import behaviour, receivables, statistics
-from cashcast.operators.ledger import settled_rows, with_age
+from cashcast.operators.ledger import open_rows, settled_rows, with_age
 
 # How far before the run's cutoff the replay happens by default (13 weeks).
 DEFAULT_LOOKBACK_DAYS = 91
@@ -33,14 +36,14 @@ def lag_model_backtest(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame
     hist = statistics.history_rows(ctx.ledger, bcfg.history_start, paid_by=b)
     ladders = receivables.payment_ladder(statistics.customer_statistics(hist), bcfg.ladder_gap_days)
     profiles = behaviour.profile_numbers(behaviour.weekday_profile(known))
-    # Invoices open at the replay cutoff whose payment is now known.
-    test = with_age(
-        settled_rows(ctx.ledger).filter(
-            (F.col("doc_date") <= F.lit(b)) & (F.col("collection_date") > F.lit(b))
-        ),
-        b,
-        bcfg.max_age_days,
-    ).filter("kept")
+    # Invoices open at the replay cutoff: settled after it, or still open now.
+    settled_later = settled_rows(ctx.ledger).filter(
+        (F.col("doc_date") <= F.lit(b)) & (F.col("collection_date") > F.lit(b))
+    )
+    still_open = open_rows(ctx.ledger).filter(F.col("doc_date") <= F.lit(b)).withColumn(
+        "collection_date", F.lit(None).cast("date")
+    )
+    test = with_age(settled_later.unionByName(still_open), b, bcfg.max_age_days).filter("kept")
     dated = receivables.with_model_date(
         receivables.attach_habits(test, ladders, profiles), ctx.business_days, bcfg
     )
@@ -56,7 +59,7 @@ def lag_model_backtest(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame
         F.abs(err).alias("abs_error"),
         (F.abs(err) <= 7).cast("int").alias("within_week"),
     )
-    actual = dated.select(
+    actual = dated.filter(F.col("collection_date").isNotNull()).select(
         actual_week.alias("week"),
         zero.alias("predicted_amount"),
         F.col("amount").alias("actual_amount"),

@@ -178,3 +178,20 @@ def test_relative_ladder_gaps(spark, folder):
         lad = list(r.ladder)
         assert lad == sorted(lad)
         assert all(b > a * 1.2 for a, b in zip(lad, lad[1:]))
+
+
+def test_backtest_totals(spark, folder):
+    b = dt.date(2024, 4, 28)
+    rows = catalog.lag_model_backtest(spark, folder).collect()
+    assert {r.backtest_cutoff for r in rows} == {b}
+    assert len({r.week for r in rows}) == len(rows)
+    ledger = catalog.clean_ledger(spark, folder)
+    in_window = (F.col("doc_date") <= F.lit(b)) & (F.datediff(F.lit(b), "doc_date") <= 120)
+    settled = ledger.filter((F.col("status") == "past") & in_window & (F.col("collection_date") > F.lit(b)))
+    still_open = ledger.filter((F.col("status") == "present") & in_window)
+
+    def total(df):
+        return df.agg(F.sum("amount")).first()[0] or Decimal(0)
+
+    assert sum((r.predicted_amount for r in rows), Decimal(0)) == total(settled) + total(still_open)
+    assert sum((r.actual_amount for r in rows), Decimal(0)) == total(settled)
