@@ -68,3 +68,20 @@ def test_stream_ingest_equals_clean_ledger(spark, folder):
 def test_open_receivables_stream_equals_report(spark, folder):
     streamed = ledger_stream.open_receivables_stream(spark, folder)
     assert _rows(streamed) == _rows(catalog.receivables_report(spark, folder))
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, folder, tmp_path):
+    src = str(tmp_path / "extracts")
+    raw = spark.read.parquet(os.path.join(folder, "ledger.parquet"))
+    first, second = raw.filter("ref_nbr < 'I3'"), raw.filter("ref_nbr >= 'I3'")
+    first.write.parquet(os.path.join(src, "extract-1"))
+    table, checkpoint = str(tmp_path / "ledger"), str(tmp_path / "checkpoint")
+    ingest = ledger_stream.ingest_ledger_files
+    ingest(spark, os.path.join(src, "extract-1"), table, checkpoint)
+    ingest(spark, os.path.join(src, "extract-1"), table, checkpoint)
+    assert spark.read.parquet(table).count() == catalog.clean_ledger(spark, folder).filter("ref_nbr < 'I3'").count()
+    # A later extract lands in the same watched folder.
+    second.write.mode("append").parquet(os.path.join(src, "extract-1"))
+    ingest(spark, os.path.join(src, "extract-1"), table, checkpoint, file_glob="*.parquet")
+    got = sorted(r.ref_nbr for r in spark.read.parquet(table).collect())
+    assert got == sorted(r.ref_nbr for r in catalog.clean_ledger(spark, folder).collect())
