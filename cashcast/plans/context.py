@@ -21,7 +21,7 @@ from cashcast.config import ForecastConfig
 from cashcast.functions.business_days import BusinessDays
 from cashcast.functions.dates import serial_on_or_after
 from cashcast.operators import behaviour, calendar, ledger, plan, receivables, statistics
-from cashcast.sources import readers
+from cashcast.sources import readers, schemas
 
 
 @dataclass(frozen=True)
@@ -80,13 +80,18 @@ class ForecastContext:
     # Inputs -----------------------------------------------------------------
     @cached_property
     def raw_ledger(self) -> DataFrame:
-        return readers.read_ledger(self.spark, self.paths.ledger)
+        return readers.conform(self.stored_ledger, schemas.LEDGER, schemas.LEDGER_CSV_NAMES)
+
+    @cached_property
+    def stored_ledger(self) -> DataFrame:
+        """The ledger file as stored, read once per context."""
+        return readers.load_raw(self.spark, self.paths.ledger)
 
     def raw_ledger_where(self, cond) -> DataFrame:
         """Raw ledger rows passing ``cond``, tested at the scan when possible."""
         if "raw_ledger" in self.__dict__:
             return self.raw_ledger.filter(cond)
-        return readers.read_ledger(self.spark, self.paths.ledger, where=cond)
+        return readers.conform_where(self.stored_ledger, schemas.LEDGER, schemas.LEDGER_CSV_NAMES, cond)
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -24,7 +24,11 @@ def _numeric_text(c: Column, target) -> Column:
 
 
 def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
-    """Rename known headers, cast declared columns, keep extra columns last."""
+    """Rename known headers, cast declared columns, keep extra columns last.
+
+    A spreadsheet may hold NaN in number columns; NaN means "no value" and
+    becomes null.
+    """
     renames = renames or {}
     for src, dst in renames.items():
         if src in df.columns and src != dst:
@@ -37,19 +41,17 @@ def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None =
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if types[f.name] == f.dataType.simpleString():
-            declared.append(c.alias(f.name))
+            out = c
         elif types[f.name] == "string" and f.dataType.simpleString() != "string":
-            declared.append(_numeric_text(c, f.dataType).alias(f.name))
+            out = _numeric_text(c, f.dataType)
         else:
-            declared.append(c.cast(f.dataType).alias(f.name))
+            out = c.cast(f.dataType)
+        if isinstance(f.dataType, DoubleType):
+            out = F.nanvl(out, F.lit(None).cast("double"))
+        declared.append(out.alias(f.name))
     names = {f.name for f in schema.fields}
     extra = [F.col(f"`{n}`") for n in df.columns if n not in names]
-    out = df.select(*declared, *extra)
-    # A spreadsheet may hold NaN in number columns; NaN means "no value".
-    for f in schema.fields:
-        if isinstance(f.dataType, DoubleType):
-            out = out.withColumn(f.name, F.nanvl(F.col(f.name), F.lit(None).cast("double")))
-    return out
+    return df.select(*declared, *extra)
 
 
 def _fmt(path: str, fmt: str | None) -> str:
@@ -58,6 +60,37 @@ def _fmt(path: str, fmt: str | None) -> str:
     return "csv" if path.lower().endswith(".csv") else "parquet"
 
 
+def load_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """The stored table as it is: parquet, or Latin-1 CSV text with a header."""
+    if _fmt(path, fmt) == "csv":
+        return (
+            spark.read.option("header", True)
+            .option("encoding", "ISO-8859-1")
+            .option("inferSchema", False)
+            .csv(path)
+        )
+    return spark.read.parquet(path)
+
+
+def conform_where(
+    raw: DataFrame,
+    schema: StructType,
+    renames: dict[str, str] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Conform a stored table, applying ``where`` to the stored columns first.
+
+    On parquet the filter then reaches the scan as a pushed filter; it should
+    be a superset test (it may keep rows that later filters drop). CSV text
+    is conformed first, since its stored columns are text.
+    """
+    if where is None:
+        return conform(raw, schema, renames)
+    if all(t == "string" for _, t in raw.dtypes):
+        return conform(raw, schema, renames).filter(where)
+    return conform(raw.filter(where), schema, renames)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -66,26 +99,8 @@ def read_table(
     fmt: str | None = None,
     where: Column | None = None,
 ) -> DataFrame:
-    """Read a parquet or CSV table and conform it to ``schema``.
-
-    ``where`` is a filter on the stored columns. On parquet it is applied
-    before conforming, so that it reaches the scan as a pushed filter; it
-    should be a superset test (it may keep rows that later filters drop).
-    """
-    kind = _fmt(path, fmt)
-    if kind == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("encoding", "ISO-8859-1")
-            .option("inferSchema", False)
-            .csv(path)
-        )
-        out = conform(raw, schema, renames)
-        return out.filter(where) if where is not None else out
-    raw = spark.read.parquet(path)
-    if where is not None:
-        raw = raw.filter(where)
-    return conform(raw, schema, renames)
+    """Read a parquet or CSV table and conform it to ``schema``."""
+    return conform_where(load_raw(spark, path, fmt), schema, renames, where)
 
 
 def table_path(data_dir: str, name: str) -> str:
