@@ -10,13 +10,14 @@ a stopped run resumes by skipping outputs already written.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
-from cashcast.operators import behaviour, calendar, plan, quality, receivables
+from cashcast.operators import behaviour, calendar, ledger, plan, quality, receivables, statistics
 from cashcast.plans.context import ForecastContext, InputPaths
 from cashcast.sources.sinks import mark_run_complete, output_path, run_is_complete, write_output
 
@@ -66,11 +67,22 @@ def dashboards_job(ctx: ForecastContext, out: RunWriter, detail: DataFrame, reco
 def prepare_inputs_job(ctx: ForecastContext, out: RunWriter) -> ForecastContext:
     """Write cleaned ledger, normalised plan and mapping and weekday shares.
 
-    Returns a context whose inputs are the written tables.
+    The cleaned ledger is partitioned by status, so later steps that need
+    only open or only settled rows read only that partition. Returns a
+    context whose inputs are the written tables.
     """
-    cleaned = out.write(ctx.ledger, "clean_ledger")
-    ready = ForecastContext(ctx.spark, ctx.paths, ctx.cfg)
+    cleaned = out.write(ctx.ledger, "clean_ledger", partition_by=["status"]).select(*ledger.CLEAN_COLUMNS)
+    cfg = ctx.cfg
+    ready = ForecastContext(ctx.spark, ctx.paths, cfg)
     ready.__dict__["ledger"] = cleaned
+    earliest = cfg.cutoff - dt.timedelta(days=cfg.max_age_days)
+    ready.__dict__["open_ledger"] = cleaned.filter(
+        (F.col("status") == ledger.OPEN) & (F.col("doc_date") >= F.lit(earliest))
+    )
+    ready.__dict__["history"] = statistics.history_rows(
+        cleaned.filter((F.col("status") == ledger.SETTLED) & (F.col("collection_date") >= F.lit(cfg.history_start))),
+        cfg.history_start,
+    )
     if ctx.paths.revenue_plan:
         ready.__dict__["plan"] = out.write(ctx.plan, "normalised_plan")
     if ctx.paths.customer_map:

@@ -18,6 +18,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply the recommended settings to a session builder."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
