@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
@@ -357,3 +357,33 @@ def forward_business_day_shift(
         "ref_nbr", "cust_id", "doc_date", "median_lag",
         shifted.alias("shifted_date"), weekday_name(shifted).alias("shifted_weekday"),
     )
+
+
+# Age bands of the aging report as (label, lowest age, highest age); ages are
+# days from invoice date to cutoff, negative for invoices dated later.
+AGE_BANDS = (
+    ("not yet due", None, -1),
+    ("0-30", 0, 30),
+    ("31-60", 31, 60),
+    ("61-90", 61, 90),
+    ("91-120", 91, 120),
+    ("over 120", 121, None),
+)
+
+
+def aging_buckets(ledger: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Open receivables per company and age band at the cutoff, with each band's share of the company's open cash."""
+    aged = with_age(open_rows(ledger), cfg.cutoff, cfg.max_age_days)
+    band = F.lit("no invoice date")
+    for label, lo, hi in reversed(AGE_BANDS):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("age") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("age") <= hi)
+        band = F.when(F.col("age").isNotNull() & cond, F.lit(label)).otherwise(band)
+    per_band = aged.groupBy("company", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("amount").cast("decimal(18,2)").alias("amount")
+    )
+    company_total = F.sum("amount").over(Window.partitionBy("company"))
+    return per_band.withColumn("share", (F.col("amount") / company_total).cast("double"))

@@ -202,6 +202,12 @@ def forward_business_day_shift(spark: SparkSession, data_dir: str, cfg: Forecast
     return receivables.forward_business_day_shift(c.open_ledger, c.customer_statistics, c.business_days, c.cfg)
 
 
+def receivables_aging_buckets(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Open receivables per company and age band at the cutoff."""
+    c = _ctx(spark, data_dir, cfg)
+    return receivables.aging_buckets(c.ledger, c.cfg)
+
+
 def lag_model_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Accuracy of the open-invoice model, replayed at an earlier cutoff."""
     return backtest.lag_model_backtest(_ctx(spark, data_dir, cfg))
