@@ -63,27 +63,31 @@ def dso_mismatch(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_quality_profile(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Rows per quality check and their share of all raw rows; every check appears."""
+    """Rows per quality check and their share of all raw rows; every check appears.
+
+    The six row checks are counted in one pass over the raw rows; repeated
+    rows and days-to-pay mismatches each take one aggregate. The three
+    one-row results are stacked into one row per check.
+    """
     flags = _reason_flags()
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("_all"), *[F.count_if(flags[r]).alias(r) for r in QUARANTINE_REASONS]
-    )
-    repeated = duplicate_ledger_rows(raw).agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row")
-    )
-    mismatch = dso_mismatch(cleaned).agg(F.count(F.lit(1)).alias("dso_mismatch"))
-    rows = (
-        counts.select("_all", F.explode(F.array(*[F.struct(F.lit(r).alias("check_name"), F.col(r).cast("bigint").alias("rows")) for r in QUARANTINE_REASONS])).alias("c"))
-        .select("_all", "c.*")
-    )
-    extra = repeated.select(F.lit("repeated_row").alias("check_name"), F.col("repeated_row").alias("rows")).unionByName(
-        mismatch.select(F.lit("dso_mismatch").alias("check_name"), F.col("dso_mismatch").cast("bigint").alias("rows"))
+    checks = raw.agg(
+        F.count(F.lit(1)).alias("all_rows"), *[F.count_if(flags[r]).alias(r) for r in QUARANTINE_REASONS]
     )
-    total = counts.select("_all")
-    extra = extra.withColumn("_all", total.scalar())
-    out = rows.unionByName(extra.select("_all", "check_name", "rows"))
-    return out.select(
-        "check_name", "rows", (F.col("rows") / F.when(F.col("_all") > 0, F.col("_all"))).cast("double").alias("share")
+    repeated = duplicate_ledger_rows(raw).agg(F.sum(F.col("copies") - 1).alias("n"))
+    mismatch = dso_mismatch(cleaned).agg(F.count(F.lit(1)).alias("n"))
+    all_rows = checks.select("all_rows").scalar()
+    per_check = checks.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(r).alias("check_name"), F.col(r).alias("rows")) for r in QUARANTINE_REASONS])
+        ).alias("c")
+    ).select("c.*")
+    stacked = per_check.unionByName(
+        repeated.select(F.lit("repeated_row").alias("check_name"), F.coalesce("n", F.lit(0)).alias("rows"))
+    ).unionByName(mismatch.select(F.lit("dso_mismatch").alias("check_name"), F.col("n").alias("rows")))
+    return stacked.select(
+        "check_name",
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") / F.when(all_rows > 0, all_rows)).cast("double").alias("share"),
     )
 
 
