@@ -61,7 +61,3 @@ def forecast_week(days_ahead: Column) -> Column:
 def roll_weekend_forward(d: Column) -> Column:
     """Move a Saturday or Sunday to the Monday after; other dates stay."""
     return F.when(F.weekday(d) >= 5, F.next_day(d, "Mon")).otherwise(d)
-
-
-def add_days(d: Column, days: Column) -> Column:
-    return F.date_add(d, days.cast("int"))

@@ -166,11 +166,6 @@ def customer_statistics(rows: DataFrame, value: str = "dso_days", approximate: b
     return g.select("company", "cust_id", *MEASURES)
 
 
-def statistics_at(stats: DataFrame, grain: str) -> DataFrame:
-    """The rows of one grain, keyed by that grain's columns only."""
-    return stats.filter(F.col("grain") == grain).drop("grain", *[c for c in KEY_COLUMNS if c not in GRAINS[grain]])
-
-
 def mode_frequency(rows: DataFrame, value: str = "dso_days") -> DataFrame:
     """Largest number of rows of a (company, cust_id) sharing one value."""
     per_value = rows.groupBy("company", "cust_id", value).agg(F.count(F.lit(1)).alias("n"))

@@ -9,7 +9,6 @@ extracts arrive that way.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,10 +102,6 @@ def read_table(
     return conform_where(load_raw(spark, path, fmt), schema, renames, where)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
-
-
 def read_ledger(spark: SparkSession, path: str, fmt: str | None = None, where: Column | None = None) -> DataFrame:
     return read_table(spark, path, schemas.LEDGER, schemas.LEDGER_CSV_NAMES, fmt, where)
 
