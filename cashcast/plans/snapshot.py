@@ -1,10 +1,11 @@
 """Keeping a current ledger table from successive extracts.
 
 Extracts re-send lines with a later ``extracted_at`` and a changed amount.
-A line is identified by its document number, document type, company id,
-customer id and invoice date; the current table keeps the latest version of
-each line. Merging is latest-wins, so merging extracts one by one or all at
-once gives the same table.
+A document number alone does not identify a line (split payments reuse it),
+so a line is identified by every column except the amount and the extract
+time; the current table keeps the latest version of each line. Merging is
+latest-wins, so merging extracts one by one or all at once gives the same
+table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cashcast.sources.schemas import LEDGER
 
-LINE_KEY = ("ref_nbr", "doc_type", "company_id", "cust_id", "doc_date")
+LINE_KEY = tuple(f.name for f in LEDGER.fields if f.name not in ("amount", "extracted_at"))
 
 
 def latest_lines(rows: DataFrame, key=LINE_KEY) -> DataFrame:
@@ -22,10 +23,10 @@ def latest_lines(rows: DataFrame, key=LINE_KEY) -> DataFrame:
 
     A line's versions are few, so the window partitions stay small even for
     a customer with a large share of the ledger (the key includes the
-    document number).
+    document number). Null key values are equal to each other here.
     """
     order = Window.partitionBy(*[F.col(k) for k in key]).orderBy(
-        F.col("extracted_at").desc_nulls_last(), F.col("amount").desc_nulls_last(), F.col("status").asc_nulls_last()
+        F.col("extracted_at").desc_nulls_last(), F.col("amount").desc_nulls_last()
     )
     cols = [f.name for f in LEDGER.fields]
     return rows.withColumn("_v", F.row_number().over(order)).filter(F.col("_v") == 1).select(*cols)

@@ -132,7 +132,7 @@ def test_quarantine_and_profile_agree(spark, folder):
 
 def test_snapshot_merge_keeps_latest(spark, folder):
     merged = catalog.ledger_snapshot_merge(spark, folder)
-    keys = ["ref_nbr", "doc_type", "company_id", "cust_id", "doc_date"]
+    keys = [c for c in merged.columns if c not in ("amount", "extracted_at")]
     assert merged.groupBy(*keys).count().filter("count > 1").count() == 0
     raw = catalog.clean_ledger(spark, folder).sparkSession.read.parquet(os.path.join(folder, "ledger.parquet"))
     latest = raw.groupBy(*keys).agg(F.max("extracted_at").alias("m"))
