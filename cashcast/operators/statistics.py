@@ -170,3 +170,22 @@ def mode_frequency(rows: DataFrame, value: str = "dso_days") -> DataFrame:
     """Largest number of rows of a (company, cust_id) sharing one value."""
     per_value = rows.groupBy("company", "cust_id", value).agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("company", "cust_id").agg(F.max("n").alias("mode_count"))
+
+
+def monthly_days_to_pay(rows: DataFrame, value: str = "dso_days") -> DataFrame:
+    """Per company and payment month: invoices, amount, mean and amount-weighted mean and median of ``value``.
+
+    Built on a (company, month, value) histogram like the lag statistics, so
+    the median aggregate sees distinct values only.
+    """
+    month = F.trunc("collection_date", "month")
+    hist = rows.groupBy("company", month.alias("payment_month"), F.col(value).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt")
+    )
+    return hist.groupBy("company", "payment_month").agg(
+        F.sum("n").alias("invoices"),
+        F.sum("amt").cast("decimal(18,2)").alias("amount"),
+        (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean_days"),
+        (F.sum(F.col("v") * F.col("amt").cast("double")) / F.sum(F.col("amt").cast("double"))).alias("amount_weighted_days"),
+        F.percentile("v", F.lit(0.5), F.col("n")).alias("median_days"),
+    )

@@ -58,6 +58,11 @@ def derived_lag_statistics(spark: SparkSession, data_dir: str, cfg: ForecastConf
     return statistics.customer_statistics(rows, value="derived_lag")
 
 
+def monthly_dso_trend(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """How fast each company's customers paid, month by month, since the history start."""
+    return statistics.monthly_days_to_pay(_ctx(spark, data_dir, cfg).history)
+
+
 def mode_frequency(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     return statistics.mode_frequency(_ctx(spark, data_dir, cfg).history)
 
