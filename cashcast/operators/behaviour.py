@@ -70,6 +70,22 @@ def profile_numbers(profile: DataFrame) -> DataFrame:
     return profile.select(*PROFILE_KEYS, F.transform("weekdays", weekday_number).alias("weekday_nums"))
 
 
+def weekday_counts(ledger: DataFrame) -> DataFrame:
+    """Settled rows per (customer_name, cust_id, collection_weekday), the mergeable form of the profile."""
+    paid = settled_rows(ledger).filter(F.col("doc_date").isNotNull() & F.col("collection_date").isNotNull())
+    return paid.groupBy(*PROFILE_KEYS, "collection_weekday").agg(F.count(F.lit(1)).alias("weekday_count"))
+
+
+def profile_from_counts(counts: DataFrame) -> DataFrame:
+    """Weekday profile from per-weekday counts (at most seven rows per customer)."""
+    ranked = F.sort_array(
+        F.collect_list(F.struct((-F.col("weekday_count")).alias("k"), F.col("collection_weekday").alias("w")))
+    )
+    return counts.filter(F.col("weekday_count") > 0).groupBy(*PROFILE_KEYS).agg(
+        F.transform(ranked, lambda r: r["w"]).alias("weekdays")
+    )
+
+
 def weekday_lag_summary(ledger: DataFrame) -> DataFrame:
     """Count, sum and mean of the derived lag per customer and per customer and weekday."""
     paid = settled_rows(ledger)

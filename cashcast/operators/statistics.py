@@ -155,6 +155,17 @@ def lag_statistics(
     return g.select(name.alias("grain"), *KEY_COLUMNS, *MEASURES)
 
 
+def value_histogram(rows: DataFrame, value: str = "dso_days") -> DataFrame:
+    """Rows per (company, cust_id, value): the mergeable form of the customer statistics."""
+    return rows.groupBy("company", "cust_id", F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def statistics_from_histogram(hist: DataFrame) -> DataFrame:
+    """Customer statistics from a (company, cust_id, v, n) histogram; histograms merge by summing n."""
+    merged = hist.groupBy("company", "cust_id", "v").agg(F.sum("n").alias("n"))
+    return _from_histogram(merged, ["company", "cust_id"]).select("company", "cust_id", *MEASURES)
+
+
 def customer_statistics(rows: DataFrame, value: str = "dso_days", approximate: bool = False) -> DataFrame:
     """Statistics at grain (company, cust_id) only, with a plain group-by."""
     x = F.col(value).cast("double")

@@ -4,29 +4,37 @@ Extract files are read as a stream with the declared ledger schema. Rows are
 cleaned row by row (no state is needed, so nothing is ever dropped for
 arriving late) and appended to the ledger table by a file sink whose
 checkpoint makes every file count exactly once across restarts. The open
-receivables job recomputes weekly cash from the whole table after each
-micro-batch, since statistics and weekday profiles depend on all history.
+receivables job keeps the counts that statistics and weekday profiles are
+made of as small mergeable state, so each micro-batch costs its own rows
+plus the open invoices, not a pass over all history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
-from cashcast.operators.ledger import clean_ledger
-from cashcast.operators.receivables import weekly_receivables
+from cashcast.operators.behaviour import profile_from_counts, profile_numbers, weekday_counts
+from cashcast.operators.ledger import CLEAN_COLUMNS, OPEN, clean_ledger
+from cashcast.operators.receivables import payment_ladder, weekly_receivables
+from cashcast.operators.statistics import history_rows, statistics_from_histogram, value_histogram
 from cashcast.plans.context import ForecastContext, InputPaths
 from cashcast.session import run_folder
 from cashcast.sources.readers import conform
 from cashcast.sources.schemas import LEDGER
 
 
-def ledger_file_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet") -> DataFrame:
+def ledger_file_stream(
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 16
+) -> DataFrame:
     """Ledger extract files in ``source_dir`` as a stream, in any order of arrival."""
     return (
         spark.readStream.schema(LEDGER)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 16)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
 
@@ -52,6 +60,28 @@ def ingest_ledger_files(
     return writer.start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def _merge_state(spark: SparkSession, folder: str, batch_id: int, delta: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Add ``delta`` counts to the state of the previous batch; write and return this batch's state.
+
+    Each batch writes its own version folder, so a replayed batch rewrites
+    the same version from the same inputs and never counts twice.
+    """
+    previous = f"{folder}/batch={batch_id - 1}"
+    merged = delta
+    if batch_id > 0 and _exists(spark, previous):
+        merged = spark.read.parquet(previous).unionByName(delta)
+    merged = merged.groupBy(*keys).agg(F.sum(count).alias(count))
+    path = f"{folder}/batch={batch_id}"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def maintain_weekly_receivables(
     spark: SparkSession,
     source_dir: str,
@@ -62,19 +92,43 @@ def maintain_weekly_receivables(
     cfg: ForecastConfig | None = None,
     file_glob: str = "*.parquet",
     once: bool = True,
+    files_per_batch: int = 16,
 ):
     """Keep the weekly open-invoice cash table current as extract rows stream in.
 
-    Each micro-batch is written to its own folder of the raw ledger table
-    (overwritten if the batch is replayed after a restart, so it never
-    counts twice); then weekly cash is recomputed from the whole table and
-    the weekly table is replaced.
+    Work per micro-batch grows with the batch and the open invoices, not with
+    the whole history. The batch's cleaned rows are appended to the ledger
+    table, partitioned by status. Its lag histogram and weekday counts are
+    added to two small state tables (one row per customer and value, and per
+    customer and weekday), from which statistics, ladders and profiles are
+    rebuilt exactly. Only the open rows in the forecasting window are read
+    back from the ledger table to be dated, and the weekly table is replaced.
+    A replayed batch rewrites the same folders, so nothing counts twice.
     """
-    stream = ledger_file_stream(spark, source_dir, file_glob)
+    cfg = cfg or ForecastConfig()
+    stream = ledger_file_stream(spark, source_dir, file_glob, files_per_batch)
+    state = f"{checkpoint_dir}/state"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
-        ctx = ForecastContext(spark, paths, cfg, raw_ledger=conform(spark.read.parquet(ledger_dir), LEDGER))
+        cleaned = clean_ledger(conform(batch, LEDGER))
+        cleaned.write.mode("overwrite").partitionBy("status").parquet(f"{ledger_dir}/batch={batch_id}")
+        hist = _merge_state(
+            spark, f"{state}/lag_histogram", batch_id,
+            value_histogram(history_rows(cleaned, cfg.history_start)), ["company", "cust_id", "v"], "n",
+        )
+        days = _merge_state(
+            spark, f"{state}/weekday_counts", batch_id,
+            weekday_counts(cleaned), ["customer_name", "cust_id", "collection_weekday"], "weekday_count",
+        )
+        ctx = ForecastContext(spark, paths, cfg)
+        earliest = cfg.cutoff - dt.timedelta(days=cfg.max_age_days)
+        ctx.__dict__["open_ledger"] = (
+            spark.read.parquet(ledger_dir)
+            .filter((F.col("status") == OPEN) & (F.col("doc_date") >= F.lit(earliest)))
+            .select(*CLEAN_COLUMNS)
+        )
+        ctx.__dict__["ladders"] = payment_ladder(statistics_from_histogram(hist), cfg.ladder_gap_days)
+        ctx.__dict__["profile_numbers"] = profile_numbers(profile_from_counts(days))
         weekly_receivables(ctx.detail).write.mode("overwrite").parquet(weekly_dir)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)

@@ -85,3 +85,18 @@ def test_stream_restart_neither_loses_nor_repeats(spark, folder, tmp_path):
     ingest(spark, os.path.join(src, "extract-1"), table, checkpoint, file_glob="*.parquet")
     got = sorted(r.ref_nbr for r in spark.read.parquet(table).collect())
     assert got == sorted(r.ref_nbr for r in catalog.clean_ledger(spark, folder).collect())
+
+
+def test_incremental_stream_over_several_batches(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    src = str(tmp_path / "extracts")
+    raw = spark.read.parquet(os.path.join(folder, "ledger.parquet"))
+    for i in range(3):
+        raw.filter(f"abs(hash(ref_nbr, extracted_at)) % 3 = {i}").coalesce(1).write.mode("append").parquet(src)
+    run = tmp_path / "run"
+    ledger_stream.maintain_weekly_receivables(
+        spark, src, InputPaths.in_folder(folder), str(run / "ledger"), str(run / "weekly"), str(run / "chk"),
+        files_per_batch=1,
+    )
+    assert len([p for p in os.listdir(run / "chk" / "state" / "lag_histogram") if p.startswith("batch=")]) == 3
+    assert _rows(spark.read.parquet(str(run / "weekly"))) == _rows(catalog.receivables_report(spark, folder))
