@@ -106,38 +106,56 @@ def weekday_lag_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_window(daily: DataFrame, days: int) -> DataFrame:
-    """Keep each key's days within ``days`` of its latest day.
-
-    ``daily`` holds one row per key and day, so a key's window partition is
-    bounded by the number of distinct days, however many rows it has.
+def payment_habits(ledger: DataFrame, before: dt.date, days: int = 90) -> DataFrame:
+    """Trailing payment lag and billing day per upper-cased customer id, from one daily aggregate.
+
+    trailing_lag: mean supplied days-to-pay of settled invoices dated in the
+    ``days`` up to the customer's latest settled invoice. billing_day: mean
+    day of month of invoices of any status dated in the ``days`` up to the
+    customer's latest invoice on or before ``before``. Both come from one
+    aggregate with a row per customer and invoice day, so a customer's window
+    partition holds at most one row per calendar day however many invoices
+    it has. has_settled and has_billing tell whether each measure applies.
     """
-    latest = F.max("doc_date").over(Window.partitionBy("cust_id"))
-    return daily.withColumn("_latest", latest).filter(F.col("doc_date") >= F.date_sub("_latest", days))
+    settled = F.col("status") == SETTLED
+    daily = (
+        ledger.filter(F.col("doc_date").isNotNull())
+        .groupBy(customer_key().alias("cust_id"), "doc_date")
+        .agg(
+            F.count_if(settled).alias("settled_n"),
+            F.sum(F.when(settled, F.col("dso_days"))).alias("s"),
+            F.count(F.when(settled, F.col("dso_days"))).alias("n"),
+            F.count(F.lit(1)).alias("all_n"),
+        )
+    )
+    per_customer = Window.partitionBy("cust_id")
+    daily = daily.select(
+        "*",
+        F.max(F.when(F.col("settled_n") > 0, F.col("doc_date"))).over(per_customer).alias("latest_settled"),
+        F.max(F.when(F.col("doc_date") <= F.lit(before), F.col("doc_date"))).over(per_customer).alias("latest_billed"),
+    )
+    in_lag = (F.col("settled_n") > 0) & (F.col("doc_date") >= F.date_sub("latest_settled", days))
+    in_bill = (F.col("doc_date") <= F.col("latest_billed")) & (F.col("doc_date") >= F.date_sub("latest_billed", days))
+    n = F.sum(F.when(in_lag, F.col("n")))
+    bill_n = F.sum(F.when(in_bill, F.col("all_n")))
+    return daily.groupBy("cust_id").agg(
+        (F.sum(F.when(in_lag, F.col("s"))) / F.when(n > 0, n)).alias("trailing_lag"),
+        (F.sum(F.when(in_bill, F.dayofmonth("doc_date") * F.col("all_n"))) / bill_n).alias("billing_day"),
+        F.max(F.col("latest_settled")).isNotNull().alias("has_settled"),
+        F.max(F.col("latest_billed")).isNotNull().alias("has_billing"),
+    )
 
 
-def trailing_lag(ledger: DataFrame, days: int = 90) -> DataFrame:
+def trailing_lag(ledger: DataFrame, days: int = 90, habits: DataFrame | None = None) -> DataFrame:
     """Mean supplied days-to-pay of settled invoices in the ``days`` up to the customer's latest one."""
-    rows = settled_rows(ledger).filter(F.col("doc_date").isNotNull())
-    daily = rows.groupBy(customer_key().alias("cust_id"), "doc_date").agg(
-        F.sum("dso_days").alias("s"), F.count("dso_days").alias("n")
-    )
-    return (
-        _trailing_window(daily, days)
-        .groupBy("cust_id")
-        .agg((F.sum("s") / F.when(F.sum("n") > 0, F.sum("n"))).alias("trailing_lag"))
-    )
+    h = habits if habits is not None else payment_habits(ledger, dt.date.max, days)
+    return h.filter("has_settled").select("cust_id", "trailing_lag")
 
 
-def billing_day(ledger: DataFrame, before: dt.date, days: int = 90) -> DataFrame:
+def billing_day(ledger: DataFrame, before: dt.date, days: int = 90, habits: DataFrame | None = None) -> DataFrame:
     """Mean day of month of invoices in the ``days`` up to the customer's latest invoice on or before ``before``."""
-    rows = ledger.filter(F.col("doc_date").isNotNull() & (F.col("doc_date") <= F.lit(before)))
-    daily = rows.groupBy(customer_key().alias("cust_id"), "doc_date").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        _trailing_window(daily, days)
-        .groupBy("cust_id")
-        .agg((F.sum(F.dayofmonth("doc_date") * F.col("n")) / F.sum("n")).alias("billing_day"))
-    )
+    h = habits if habits is not None else payment_habits(ledger, before, days)
+    return h.filter("has_billing").select("cust_id", "billing_day")
 
 
 def customer_payment_behaviour(ledger: DataFrame, previous_month_end: dt.date, days: int = 90) -> DataFrame:
@@ -150,8 +168,7 @@ def customer_payment_behaviour(ledger: DataFrame, previous_month_end: dt.date, d
         .alias("open_amount"),
         F.countDistinct("customer_name").alias("names"),
     )
-    return (
-        volume.join(trailing_lag(ledger, days), "cust_id", "left")
-        .join(billing_day(ledger, previous_month_end, days), "cust_id", "left")
-        .select("cust_id", "settled_rows", "open_rows", "open_amount", "names", "trailing_lag", "billing_day")
+    habits = payment_habits(ledger, previous_month_end, days)
+    return volume.join(habits, "cust_id", "left").select(
+        "cust_id", "settled_rows", "open_rows", "open_amount", "names", "trailing_lag", "billing_day"
     )

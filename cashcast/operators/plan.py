@@ -61,11 +61,13 @@ def map_plan(plan: DataFrame, mapping: DataFrame) -> DataFrame:
     return joined.select("p.*", F.col("m.cust_id").alias("cust_id"), F.col("m.customer_name").alias("customer_name"))
 
 
-def plan_enrichment(
-    plan: DataFrame, mapping: DataFrame, trailing: DataFrame, billing: DataFrame, cfg: ForecastConfig
-) -> DataFrame:
+def plan_enrichment(plan: DataFrame, mapping: DataFrame, habits: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Plan lines with their ledger customer, trailing lag and billing day (defaults where unknown).
+
+    ``habits`` holds cust_id, trailing_lag and billing_day, one row per customer.
+    """
     mapped = map_plan(plan, mapping)
-    out = mapped.join(trailing, "cust_id", "left").join(billing, "cust_id", "left")
+    out = mapped.join(habits.select("cust_id", "trailing_lag", "billing_day"), "cust_id", "left")
     return out.select(
         *PLAN_KEYS,
         *cfg.month_columns,
@@ -214,15 +216,13 @@ def mapping_duplicate_keys(plan: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def plan_enrichment_audit(
-    plan: DataFrame, mapping: DataFrame, trailing: DataFrame, billing: DataFrame, cfg: ForecastConfig
-) -> DataFrame:
+def plan_enrichment_audit(plan: DataFrame, mapping: DataFrame, habits: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """How each plan line was mapped and where its lag and billing day came from.
 
     Mapping rows are summarised per key first, so each plan line meets at
     most one summary row and plan lines, repeats included, stay one-to-one.
     """
-    m = mapping.join(trailing, "cust_id", "left").join(billing, "cust_id", "left")
+    m = mapping.join(habits.select("cust_id", "trailing_lag", "billing_day"), "cust_id", "left")
     summary = m.groupBy(*PLAN_KEYS).agg(
         F.count(F.lit(1)).alias("matches"),
         F.bool_or(placeholder_id(cfg.excluded_id_patterns)).alias("placeholder"),

@@ -269,7 +269,7 @@ def unmapped_plan_rows(spark: SparkSession, data_dir: str, cfg: ForecastConfig |
 
 def plan_enrichment_audit(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
-    return plan.plan_enrichment_audit(c.plan, c.mapping, c.trailing_lag, c.billing_day, c.cfg)
+    return plan.plan_enrichment_audit(c.plan, c.mapping, c.habits, c.cfg)
 
 
 def plan_reconciliation(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:

@@ -178,13 +178,17 @@ class ForecastContext:
     def profile_numbers(self) -> DataFrame:
         return behaviour.profile_numbers(self.profiles)
 
+    @cached_property
+    def habits(self) -> DataFrame:
+        return behaviour.payment_habits(self.ledger, self.cfg.previous_month_end, self.cfg.trailing_days)
+
     @cached_property
     def trailing_lag(self) -> DataFrame:
-        return behaviour.trailing_lag(self.ledger, self.cfg.trailing_days)
+        return behaviour.trailing_lag(self.ledger, self.cfg.trailing_days, self.habits)
 
     @cached_property
     def billing_day(self) -> DataFrame:
-        return behaviour.billing_day(self.ledger, self.cfg.previous_month_end, self.cfg.trailing_days)
+        return behaviour.billing_day(self.ledger, self.cfg.previous_month_end, self.cfg.trailing_days, self.habits)
 
     # Receivables --------------------------------------------------------------
     @cached_property
@@ -204,7 +208,7 @@ class ForecastContext:
 
     @cached_property
     def enriched_plan(self) -> DataFrame:
-        return plan.plan_enrichment(self.plan, self.mapping, self.trailing_lag, self.billing_day, self.cfg)
+        return plan.plan_enrichment(self.plan, self.mapping, self.habits, self.cfg)
 
     @cached_property
     def plan_months(self) -> DataFrame:

@@ -101,8 +101,10 @@ def receivables_report_job(ctx: ForecastContext, out: RunWriter) -> DataFrame:
 
 def plan_to_cash_job(ctx: ForecastContext, out: RunWriter) -> DataFrame:
     """Write trailing lag, billing day, full schedule, forecast records and weekly totals."""
-    ctx.__dict__["trailing_lag"] = out.write(ctx.trailing_lag, "trailing_lag")
-    ctx.__dict__["billing_day"] = out.write(ctx.billing_day, "billing_day")
+    habits = out.write(ctx.habits, "payment_habits")
+    ctx.__dict__["habits"] = habits
+    out.write(behaviour.trailing_lag(ctx.ledger, habits=habits), "trailing_lag")
+    out.write(behaviour.billing_day(ctx.ledger, ctx.cfg.previous_month_end, habits=habits), "billing_day")
     schedule = out.write(ctx.schedule, "invoice_schedule")
     records = out.write(plan.forecast_records(schedule, ctx.cfg), "forecast_records")
     return out.write(plan.weekly_plan_cash(records), "weekly_plan_cash")

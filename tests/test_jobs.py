@@ -15,7 +15,7 @@ from tests.fixtures import write_inputs
 OUTPUTS = [
     "clean_ledger", "normalised_plan", "normalised_mapping", "weekday_shares", "lag_statistics",
     "receivables_detail", "receivables_dashboard", "weekly_receivables", "trailing_lag", "billing_day",
-    "invoice_schedule", "forecast_records", "weekly_plan_cash", "weekly_cash", "holiday_dates",
+    "invoice_schedule", "forecast_records", "weekly_plan_cash", "weekly_cash", "holiday_dates", "payment_habits",
     "business_calendar", "ledger_quarantine", "ledger_quality_profile", "forecast_dashboard", "combined_dashboard",
 ]
 
