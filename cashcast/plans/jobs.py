@@ -87,7 +87,9 @@ def prepare_inputs_job(ctx: ForecastContext, out: RunWriter) -> ForecastContext:
         ready.__dict__["plan"] = out.write(ctx.plan, "normalised_plan")
     if ctx.paths.customer_map:
         ready.__dict__["mapping"] = out.write(ctx.mapping, "normalised_mapping")
-    out.write(behaviour.weekday_shares(cleaned), "weekday_shares")
+    shares = out.write(behaviour.weekday_shares(cleaned), "weekday_shares")
+    # Both reports snap to weekday profiles; build them once from the written shares.
+    ready.__dict__["profile_numbers"] = behaviour.profile_numbers(behaviour.profile_from_counts(shares))
     return ready
 
 
