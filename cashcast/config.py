@@ -7,7 +7,7 @@ re-dated or re-tuned without touching code.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,7 @@ class ForecastConfig:
     excluded_id_patterns: plan customer ids containing one of these are
         placeholders and are not forecast.
     calendar_start, calendar_end: span of the business-day calendar.
+    holiday_kinds: kinds of listed holidays that close a business day.
     """
 
     cutoff: dt.date = dt.date(2024, 7, 28)
@@ -51,7 +52,6 @@ class ForecastConfig:
     calendar_start: dt.date = dt.date(2022, 1, 1)
     calendar_end: dt.date = dt.date(2026, 12, 31)
     holiday_kinds: tuple[str, ...] = ("federal", "observed")
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_cutoff(self, cutoff: dt.date) -> "ForecastConfig":
         return replace(self, cutoff=cutoff)
