@@ -195,3 +195,13 @@ def test_backtest_totals(spark, folder):
 
     assert sum((r.predicted_amount for r in rows), Decimal(0)) == total(settled) + total(still_open)
     assert sum((r.actual_amount for r in rows), Decimal(0)) == total(settled)
+
+
+def test_shares_sum_to_one_and_ladders_are_thinned(spark, folder):
+    sums = catalog.prepare_inputs(spark, folder).groupBy("customer_name", "cust_id").agg(F.sum("share").alias("s"))
+    assert sums.filter(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+    for r in catalog.payment_ladder(spark, folder).collect():
+        lad = list(r.ladder)
+        assert lad and lad == sorted(lad) and all(b - a > 14 for a, b in zip(lad, lad[1:]))
+    profiles = catalog.weekday_profile(spark, folder).collect()
+    assert all(0 < len(r.weekdays) <= 7 and len(set(r.weekdays)) == len(r.weekdays) for r in profiles)
