@@ -94,8 +94,13 @@ def prepare_inputs_job(ctx: ForecastContext, out: RunWriter) -> ForecastContext:
 
 
 def receivables_report_job(ctx: ForecastContext, out: RunWriter) -> DataFrame:
-    """Write lag statistics per grain, invoice detail, dashboard and weekly totals."""
+    """Write lag statistics per grain, weekday shares, invoice detail, dashboard and weekly totals.
+
+    Weekday shares already written by the preparation step of the same run
+    are kept when resuming.
+    """
     out.write(ctx.statistics, "lag_statistics", partition_by=["grain"])
+    out.write(behaviour.weekday_shares(ctx.ledger), "weekday_shares")
     detail = out.write(ctx.detail, "receivables_detail")
     out.write(receivables.receivables_dashboard(detail), "receivables_dashboard", fmt="csv")
     return out.write(receivables.weekly_receivables_with_dates(detail), "weekly_receivables")

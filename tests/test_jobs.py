@@ -100,3 +100,15 @@ def test_incremental_stream_over_several_batches(spark, data_root, tmp_path):
     )
     assert len([p for p in os.listdir(run / "chk" / "state" / "lag_histogram") if p.startswith("batch=")]) == 3
     assert _rows(spark.read.parquet(str(run / "weekly"))) == _rows(catalog.receivables_report(spark, folder))
+
+
+def test_receivables_job_alone_writes_its_outputs(spark, folder, tmp_path):
+    from cashcast.plans.context import ForecastContext
+    from cashcast.plans.jobs import RunWriter, receivables_report_job
+
+    root = str(tmp_path / "out")
+    out = RunWriter(spark, root, "solo")
+    weekly = receivables_report_job(ForecastContext.from_folder(spark, folder), out)
+    assert {r.week for r in weekly.collect()} == {1, 3}
+    for name in ("lag_statistics", "weekday_shares", "receivables_detail", "receivables_dashboard", "weekly_receivables"):
+        assert os.path.exists(os.path.join(root, name, "run_id=solo", "_SUCCESS")), name
