@@ -31,11 +31,19 @@ class RunWriter:
     written: list[str] = field(default_factory=list)
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by=None) -> DataFrame:
-        """Write an output of the run and return it read back from storage."""
-        path = write_output(
-            df, self.root, name, self.run_id, fmt=fmt, partition_by=partition_by, skip_if_written=self.resume
-        )
-        self.written.append(name)
+        """Write an output of the run and return it read back from storage.
+
+        An output already written by this writer is not written again: later
+        steps may be reading it lazily, and overwriting it would pull the
+        files from under them.
+        """
+        if name in self.written:
+            path = self.path(name)
+        else:
+            path = write_output(
+                df, self.root, name, self.run_id, fmt=fmt, partition_by=partition_by, skip_if_written=self.resume
+            )
+            self.written.append(name)
         reader = self.spark.read.option("header", True) if fmt == "csv" else self.spark.read
         return reader.format(fmt).load(path)
 
