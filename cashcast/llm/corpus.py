@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashcast.llm.context_tree import score_texts
 from cashcast.llm.exact_dedup import exact_duplicates
+from cashcast.llm.graph_search import nearest
 from cashcast.llm.language_profiles import learn_profiles, predict_languages
 from cashcast.llm.mixing import mixing_plan
 from cashcast.llm.near_dedup import near_duplicates
@@ -68,3 +70,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, table(spark, folder, "labels").where(~held_out(0, 5)))
     scored = score_toxicity(docs, model, keep=("doc_id", "held_out"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out(2, 7))
+    return score_texts(docs, ~F.col("held_out"), keep=("doc_id", "held_out"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

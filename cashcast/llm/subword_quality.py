@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcast.llm.samples import labelled_sample
+from cashcast.llm.tables import masked, unmasked
 from cashcast.llm.text_blocks import Block, blocks, per_row
 
 TABLE_BITS = 18
@@ -112,3 +113,10 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], text_column:
     rows = docs.select(*keep, F.col(text_column).alias("text"))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return rows.mapInArrow(_scorer(*model), f"{schema}, score double")
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.3) -> DataFrame:
+    """The documents whose chance to be good is at least ``least``, with the input's columns."""
+    rows, at = masked(docs)
+    model = fit_quality(docs, labels, id_column, text_column)
+    return unmasked(score_quality(rows, model, at[text_column], tuple(at.values())).where(F.col("score") >= least), at)
