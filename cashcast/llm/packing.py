@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcast.llm.text_blocks import blocks
-from cashcast.llm.tokens import word_tokens
+from cashcast.llm.tokens import WordTokens
 
 CONTEXTS = (256, 512, 1024, 2048)
 END_ID = 1
@@ -77,7 +77,7 @@ def _steps(contexts: list[int]) -> list[int]:
 
 def _packer(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(path, END_ID)
+        tokens = WordTokens(path, END_ID)
         next_id = next_step = TaskContext.get().partitionId() << 40
         docs: list[tuple[object, np.ndarray]] = []
         pieces: list[Piece] = []

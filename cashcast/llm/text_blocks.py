@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
-BLOCK_ROWS = 1 << 14
+BLOCK_ROWS = 1 << 11
 
 _ODD = 0x9E3779B97F4A7C15
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
@@ -90,18 +90,19 @@ class Block:
 def blocks(column: pa.Array) -> Iterator[Block]:
     """Cut an Arrow column of texts into blocks."""
     empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
-    texts = pc.binary_join_element_wise(pc.fill_null(column.cast(pa.large_string()), ""), empty, space)
-    if not len(texts):
-        return
-    _, offsets, data = texts.buffers()
-    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    flat = np.frombuffer(data, np.uint8)
-    at = 0
-    while at < len(texts):
-        stop = int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, "right")) - 1
-        stop = min(max(stop, at + 1), at + BLOCK_ROWS, len(texts))
-        yield Block(at, flat[ends[at] : ends[stop]], ends[at : stop + 1] - ends[at])
-        at = stop
+    for first in range(0, len(column), BLOCK_ROWS):
+        # Only these rows are copied, so a large batch is in memory once.
+        part = pc.fill_null(column.slice(first, BLOCK_ROWS).cast(pa.large_string()), "")
+        texts = pc.binary_join_element_wise(part, empty, space)
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        flat = np.frombuffer(data, np.uint8)
+        at = 0
+        while at < len(texts):
+            stop = int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, "right")) - 1
+            stop = min(max(stop, at + 1), len(texts))
+            yield Block(first + at, flat[ends[at] : ends[stop]], ends[at : stop + 1] - ends[at])
+            at = stop
 
 
 def per_row(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +10,8 @@ import tiktoken
 
 from cashcast.llm.text_blocks import Block
 
-#: Distinct words that a worker remembers; then it forgets them all and starts anew.
-REMEMBERED_WORDS = 2_000_000
+#: Distinct words that a task remembers; then it forgets them all and starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 #: All characters that Unicode counts as white space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -123,9 +122,3 @@ class WordTokens:
         self.ids = np.concatenate([self.ids, ids[own], *(np.array(r, np.uint32) for r in rest)])
         lengths = np.concatenate([lengths, np.array([len(r) for r in rest], np.int64)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-
-
-@lru_cache(maxsize=2)
-def word_tokens(path: str, end_id: int) -> WordTokens:
-    """One per Python worker, so that later tasks find known words."""
-    return WordTokens(path, end_id)
