@@ -49,25 +49,28 @@ def features(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
     return [((hashes >> _SHIFT).astype(np.int32), starts) for hashes, starts in found]
 
 
+def _examples(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each epoch's texts: number, distinct features and their shares.
+
+    Features are found anew in every epoch, so only a block's are in memory.
+    """
+    for _ in range(EPOCHS):
+        for block in blocks(texts):
+            parts = features(block)
+            for i in range(block.rows):
+                kinds = [hashes[starts[i] : starts[i + 1]] for hashes, starts in parts]
+                shares = [np.full(len(k), 1 / max(len(k), 1) / len(kinds)) for k in kinds]
+                ids, place = np.unique(np.concatenate(kinds), return_inverse=True)
+                yield block.first + i, ids, np.bincount(place, np.concatenate(shares), len(ids)).astype(np.float32)
+
+
 def train(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """One number per hash and a bias: a text's mean number plus the bias is the log-odds of label 1."""
-    docs = []
-    for block in blocks(texts):
-        parts = features(block)
-        for i in range(block.rows):
-            kinds = [hashes[starts[i] : starts[i + 1]] for hashes, starts in parts]
-            shares = [np.full(len(k), 1 / max(len(k), 1) / len(kinds)) for k in kinds]
-            ids, place = np.unique(np.concatenate(kinds), return_inverse=True)
-            docs.append((ids, np.bincount(place, np.concatenate(shares), len(ids)).astype(np.float32)))
     random = np.random.default_rng(0)
     vectors = (random.random((1 << TABLE_BITS, DIMENSIONS), np.float32) - 0.5) / DIMENSIONS
     layer, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
-    order = np.tile(np.arange(len(docs)), EPOCHS)
-    for epoch in np.split(order, EPOCHS):
-        random.shuffle(epoch)
-    for step, i in enumerate(order):
-        rate = np.float32(RATE * (1 - step / len(order)))
-        ids, shares = docs[i]
+    for step, (i, ids, shares) in enumerate(_examples(texts)):
+        rate = np.float32(RATE * (1 - step / (EPOCHS * len(texts))))
         mean = shares @ vectors[ids]
         odds = layer @ mean + bias
         error = np.exp(odds - odds.max())
