@@ -10,6 +10,12 @@ import datetime as dt
 from dataclasses import dataclass, replace
 
 
+def plan_month_columns(cutoff: dt.date, months: int = 4) -> tuple[str, ...]:
+    """Names of the plan's amount columns from the cutoff month on, as in fcst_2024_07."""
+    first = cutoff.year * 12 + cutoff.month - 1
+    return tuple(f"fcst_{m // 12}_{m % 12 + 1:02d}" for m in range(first, first + months))
+
+
 @dataclass(frozen=True)
 class ForecastConfig:
     """Parameters of one forecasting run.
@@ -42,19 +48,21 @@ class ForecastConfig:
     trailing_days: int = 90
     default_lag: float = 30.0
     default_billing_day: float = 30.0
-    month_columns: tuple[str, ...] = (
-        "fcst_2024_07",
-        "fcst_2024_08",
-        "fcst_2024_09",
-        "fcst_2024_10",
-    )
+    month_columns: tuple[str, ...] = plan_month_columns(dt.date(2024, 7, 28))
     excluded_id_patterns: tuple[str, ...] = ("TBD",)
     calendar_start: dt.date = dt.date(2022, 1, 1)
     calendar_end: dt.date = dt.date(2026, 12, 31)
     holiday_kinds: tuple[str, ...] = ("federal", "observed")
 
     def with_cutoff(self, cutoff: dt.date) -> "ForecastConfig":
-        return replace(self, cutoff=cutoff)
+        """The same rules at another cutoff; the plan's months move with it."""
+        return replace(self, cutoff=cutoff, month_columns=plan_month_columns(cutoff, len(self.month_columns)))
+
+    @property
+    def dating_span(self) -> tuple[dt.date, dt.date]:
+        """Days that payment dates are looked up in: the calendar's, and three years around the cutoff."""
+        around = dt.timedelta(days=3 * 366)
+        return min(self.calendar_start, self.cutoff - around), max(self.calendar_end, self.cutoff + around)
 
     @property
     def month_start(self) -> dt.date:

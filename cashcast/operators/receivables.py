@@ -47,12 +47,27 @@ def relative_ladder(stats: DataFrame, percent: float) -> DataFrame:
     return stats.select(*LADDER_KEYS, thin_by_ratio(ladder_candidates(stats), percent).alias("ladder"))
 
 
+#: A customer's invoices are spread over this many parts, by invoice date, when habits are attached.
+HABIT_PARTS = 16
+
+
+def _spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of invoices to a table with one row per key, repeated for each part.
+
+    The few lookup rows are repeated instead of bringing all invoices of a
+    large customer into one task.
+    """
+    part = F.pmod(F.hash("doc_date"), F.lit(HABIT_PARTS)).alias("_part")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HABIT_PARTS - 1))).alias("_part")
+    return rows.select("*", part).join(lookup.select("*", parts), [*keys, "_part"], "left").drop("_part")
+
+
 def attach_habits(rows: DataFrame, ladders: DataFrame | None, profiles: DataFrame | None) -> DataFrame:
     """Left-join each row's ladder by (company, cust_id) and weekday numbers by (customer_name, cust_id)."""
     if ladders is not None:
-        rows = rows.join(ladders, LADDER_KEYS, "left")
+        rows = _spread_join(rows, ladders, LADDER_KEYS)
     if profiles is not None:
-        rows = rows.join(profiles, PROFILE_KEYS, "left")
+        rows = _spread_join(rows, profiles, PROFILE_KEYS)
     return rows
 
 

@@ -30,10 +30,12 @@ def lag_model_backtest(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame
     b = backtest_cutoff or cfg.cutoff - dt.timedelta(days=DEFAULT_LOOKBACK_DAYS)
     shift = cfg.cutoff - b
     bcfg = replace(cfg, cutoff=b, history_start=cfg.history_start - shift)
-    known = ctx.ledger.filter(
+    # Rows that reached the extract later were not known at the replay cutoff.
+    arrived = ctx.ledger.filter(F.to_date("extracted_at") <= F.lit(b))
+    known = arrived.filter(
         F.col("collection_date").isNull() | (F.col("collection_date") <= F.lit(b))
     )
-    hist = statistics.history_rows(ctx.ledger, bcfg.history_start, paid_by=b)
+    hist = statistics.history_rows(arrived, bcfg.history_start, paid_by=b)
     ladders = receivables.payment_ladder(statistics.customer_statistics(hist), bcfg.ladder_gap_days)
     profiles = behaviour.profile_numbers(behaviour.weekday_profile(known))
     # Invoices open at the replay cutoff: settled after it, or still open now.

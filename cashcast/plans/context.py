@@ -56,7 +56,7 @@ def _calendar_key(spark: SparkSession, path: str | None, cfg: ForecastConfig) ->
         return None
     status = fs.getContentSummary(hpath)
     stamp = fs.getFileStatus(hpath).getModificationTime()
-    return (hpath.toString(), stamp, status.getLength(), cfg.holiday_kinds, cfg.calendar_start, cfg.calendar_end)
+    return (hpath.toString(), stamp, status.getLength(), cfg.holiday_kinds, *cfg.dating_span)
 
 
 class ForecastContext:
@@ -113,7 +113,7 @@ class ForecastContext:
 
     @cached_property
     def raw_plan(self) -> DataFrame:
-        return readers.read_revenue_plan(self.spark, self.paths.revenue_plan)
+        return readers.read_revenue_plan(self.spark, self.paths.revenue_plan, months=self.cfg.month_columns)
 
     @cached_property
     def raw_mapping(self) -> DataFrame:
@@ -142,9 +142,8 @@ class ForecastContext:
         if key is not None and key in _LOOKUPS:
             return _LOOKUPS[key]
         pad = dt.timedelta(days=31)
-        wide = calendar.business_calendar(
-            self.spark, self.holidays, self.cfg.calendar_start - pad, self.cfg.calendar_end + pad
-        )
+        first, last = self.cfg.dating_span
+        wide = calendar.business_calendar(self.spark, self.holidays, first - pad, last + pad)
         lookup = BusinessDays.from_calendar(wide)
         if key is not None:
             _LOOKUPS[key] = lookup

@@ -5,13 +5,14 @@ run id overwrites its outputs, so outputs are never duplicated. Later steps
 read earlier outputs back from storage instead of recomputing them: that
 cuts the lineage, so a lost executor costs a re-read rather than a replay
 of the whole run. A run is marked complete only after all outputs exist;
-a stopped run resumes by skipping outputs already written.
+a stopped run can resume after the outputs it recorded as written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import hashlib
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from cashcast.config import ForecastConfig
 from cashcast.operators import behaviour, calendar, ledger, plan, quality, receivables, statistics
 from cashcast.plans.context import ForecastContext, InputPaths
-from cashcast.sources.sinks import mark_run_complete, output_path, run_is_complete, write_output
+from cashcast.sources import readers
+from cashcast.sources.sinks import output_path, record_run, recorded_run, write_output
 
 
 @dataclass
@@ -27,23 +29,23 @@ class RunWriter:
     spark: SparkSession
     root: str
     run_id: str
-    resume: bool = True
+    inputs: str = ""
+    #: Outputs of this run that exist already: those that a stopped attempt left, then its own.
     written: list[str] = field(default_factory=list)
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by=None) -> DataFrame:
         """Write an output of the run and return it read back from storage.
 
-        An output already written by this writer is not written again: later
+        An output already written in this run is not written again: later
         steps may be reading it lazily, and overwriting it would pull the
         files from under them.
         """
         if name in self.written:
             path = self.path(name)
         else:
-            path = write_output(
-                df, self.root, name, self.run_id, fmt=fmt, partition_by=partition_by, skip_if_written=self.resume
-            )
+            path = write_output(df, self.root, name, self.run_id, fmt=fmt, partition_by=partition_by)
             self.written.append(name)
+            record_run(self.spark, self.root, self.run_id, self.inputs, self.written, complete=False)
         reader = self.spark.read.option("header", True) if fmt == "csv" else self.spark.read
         return reader.format(fmt).load(path)
 
@@ -51,6 +53,15 @@ class RunWriter:
         return output_path(self.root, name, self.run_id)
 
 
+def input_state(spark: SparkSession, paths: InputPaths, cfg: ForecastConfig) -> str:
+    """Text that changes whenever an input file or a parameter of a run does."""
+    files = []
+    for path in filter(None, astuple(paths)):
+        stored = readers.load_raw(spark, path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files += sorted(map(str, stored.distinct().collect()))
+    return hashlib.sha256(repr((cfg, files)).encode()).hexdigest()
+
+
 def calendar_job(ctx: ForecastContext, out: RunWriter, years: tuple[int, int] | None = None) -> DataFrame:
     """Write the business calendar and the merged holiday list for reuse by later jobs."""
     first, last = years or (ctx.cfg.calendar_start.year, ctx.cfg.calendar_end.year)
@@ -79,7 +90,9 @@ def prepare_inputs_job(ctx: ForecastContext, out: RunWriter) -> ForecastContext:
     only open or only settled rows read only that partition. Returns a
     context whose inputs are the written tables.
     """
-    cleaned = out.write(ctx.ledger, "clean_ledger", partition_by=["status"]).select(*ledger.CLEAN_COLUMNS)
+    cleaned = out.write(ctx.ledger, "clean_ledger", partition_by=["status"])
+    # Reading a partitioned table moves status; further input columns stay after the known ones.
+    cleaned = cleaned.select(*ledger.CLEAN_COLUMNS, *(c for c in cleaned.columns if c not in ledger.CLEAN_COLUMNS))
     cfg = ctx.cfg
     ready = ForecastContext(ctx.spark, ctx.paths, cfg)
     ready.__dict__["ledger"] = cleaned
@@ -131,15 +144,23 @@ def cash_forecast_run_job(
     root: str,
     run_id: str,
     cfg: ForecastConfig | None = None,
-    resume: bool = True,
+    resume: bool = False,
 ) -> DataFrame:
     """One forecasting run: prepare inputs, forecast both sources, write weekly cash.
 
+    Running a run id again replaces its outputs. With ``resume`` a run that
+    stopped goes on after its last output, if its input files and parameters
+    are still the same; otherwise it starts anew.
     Returns the weekly cash of both sources, read from the run's output.
     """
-    out = RunWriter(spark, root, run_id, resume)
-    if resume and run_is_complete(spark, root, run_id):
-        return spark.read.parquet(out.path("weekly_cash"))
+    out = RunWriter(spark, root, run_id, input_state(spark, paths, cfg or ForecastConfig()))
+    earlier = recorded_run(spark, root, run_id) if resume else None
+    if earlier and earlier["inputs"] == out.inputs:
+        if earlier["complete"]:
+            return spark.read.parquet(out.path("weekly_cash"))
+        out.written = list(earlier["outputs"])
+    # From here on the run is not complete, whatever an earlier attempt was.
+    record_run(spark, root, run_id, out.inputs, out.written, complete=False)
     base = ForecastContext(spark, paths, cfg)
     calendar_job(base, out)
     ledger_checks_job(base, out)
@@ -151,5 +172,5 @@ def cash_forecast_run_job(
     if paths.owner_map:
         dashboards_job(ctx, out, spark.read.parquet(out.path("receivables_detail")), spark.read.parquet(out.path("forecast_records")))
     weekly = out.write(ar.unionByName(pl), "weekly_cash")
-    mark_run_complete(spark, root, run_id, out.written)
+    record_run(spark, root, run_id, out.inputs, out.written, complete=True)
     return weekly

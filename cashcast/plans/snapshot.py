@@ -3,7 +3,9 @@
 Extracts re-send lines with a later ``extracted_at`` and a changed amount.
 A document number alone does not identify a line (split payments reuse it),
 so a line is identified by every column except the amount and the extract
-time; the current table keeps the latest version of each line. Merging is
+time; the current table keeps the latest version of each line. An open line
+goes once a settled one of the same invoice and amount arrives later: it has
+been paid, while a split payment has another amount. Merging is
 latest-wins, so merging extracts one by one or all at once gives the same
 table.
 """
@@ -13,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashcast.operators.ledger import OPEN, SETTLED
 from cashcast.sources.schemas import LEDGER
 
+# What a payment changes; all else but the extract time tells which open line was paid.
+PAYMENT_FIELDS = ("status", "collection_date", "dso_days")
 LINE_KEY = tuple(f.name for f in LEDGER.fields if f.name not in ("amount", "extracted_at"))
 
 
@@ -29,7 +34,11 @@ def latest_lines(rows: DataFrame, key=LINE_KEY) -> DataFrame:
         F.col("extracted_at").desc_nulls_last(), F.col("amount").desc_nulls_last()
     )
     cols = [f.name for f in LEDGER.fields]
-    return rows.withColumn("_v", F.row_number().over(order)).filter(F.col("_v") == 1).select(*cols)
+    latest = rows.withColumn("_v", F.row_number().over(order)).filter(F.col("_v") == 1)
+    same = Window.partitionBy(*[F.col(c) for c in cols if c not in (*PAYMENT_FIELDS, "extracted_at")])
+    paid = F.max(F.when(F.col("status") == SETTLED, F.col("extracted_at"))).over(same)
+    superseded = (F.col("status") == OPEN) & (F.col("extracted_at") < F.col("_paid"))
+    return latest.withColumn("_paid", paid).filter(~F.coalesce(superseded, F.lit(False))).select(*cols)
 
 
 def merge_extract(current: DataFrame, extract: DataFrame, key=LINE_KEY) -> DataFrame:

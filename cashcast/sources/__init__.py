@@ -8,7 +8,7 @@ from cashcast.sources.readers import (
     read_revenue_plan,
     read_table,
 )
-from cashcast.sources.sinks import mark_run_complete, run_is_complete, write_output
+from cashcast.sources.sinks import record_run, run_is_complete, write_output
 
 __all__ = [
     "read_customer_map",
@@ -18,6 +18,6 @@ __all__ = [
     "read_revenue_plan",
     "read_table",
     "write_output",
-    "mark_run_complete",
+    "record_run",
     "run_is_complete",
 ]

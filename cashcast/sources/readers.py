@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cashcast.sources import schemas
 
@@ -106,8 +106,15 @@ def read_ledger(spark: SparkSession, path: str, fmt: str | None = None, where: C
     return read_table(spark, path, schemas.LEDGER, schemas.LEDGER_CSV_NAMES, fmt, where)
 
 
-def read_revenue_plan(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    return read_table(spark, path, schemas.REVENUE_PLAN, schemas.PLAN_CSV_NAMES, fmt)
+def read_revenue_plan(
+    spark: SparkSession, path: str, fmt: str | None = None, months: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The revenue plan, with the amount columns named in ``months`` (else those of the declared schema)."""
+    schema = schemas.REVENUE_PLAN
+    if months:
+        keys = [f for f in schema.fields if f.dataType != schemas.MONEY]
+        schema = StructType([*keys, *(StructField(m, schemas.MONEY) for m in months)])
+    return read_table(spark, path, schema, schemas.PLAN_CSV_NAMES, fmt)
 
 
 def read_customer_map(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -2,15 +2,16 @@
 
 Every output of a run lands in ``<root>/<name>/run_id=<run_id>``. Writing
 overwrites only that run's folder, so rerunning a run id replaces its outputs
-and never duplicates them. A run is marked complete by a small table under
-``<root>/_runs/run_id=<run_id>`` that is written only after every output.
+and never duplicates them. A small table under ``<root>/_runs/run_id=<run_id>``
+records the outputs written so far; it says complete only after the last one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def output_path(root: str, name: str, run_id: str | None = None) -> str:
@@ -18,18 +19,6 @@ def output_path(root: str, name: str, run_id: str | None = None) -> str:
     return f"{base}/run_id={run_id}" if run_id else base
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def output_is_written(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> bool:
-    """True when the output folder holds Spark's success marker."""
-    return _exists(spark, output_path(root, name, run_id) + "/_SUCCESS")
-
-
 def write_output(
     df: DataFrame,
     root: str,
@@ -37,16 +26,9 @@ def write_output(
     run_id: str | None = None,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
-    skip_if_written: bool = False,
 ) -> str:
-    """Write ``df`` as output ``name`` of run ``run_id``; return its path.
-
-    With ``skip_if_written`` an output that already carries its success
-    marker is kept, which lets a stopped run resume without redoing work.
-    """
+    """Write ``df`` as output ``name`` of run ``run_id``, replacing an earlier one; return its path."""
     path = output_path(root, name, run_id)
-    if skip_if_written and output_is_written(df.sparkSession, root, name, run_id):
-        return path
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -57,16 +39,24 @@ def write_output(
     return path
 
 
-def mark_run_complete(spark: SparkSession, root: str, run_id: str, outputs: list[str]) -> str:
-    """Record that every output of ``run_id`` has been written."""
-    done = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(outputs))],
-        "run_id string, completed_at timestamp, outputs string",
+def record_run(spark: SparkSession, root: str, run_id: str, inputs: str, outputs: list[str], complete: bool) -> None:
+    """Record which outputs of ``run_id`` are written, from which inputs, and whether that is all."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    record = spark.createDataFrame(
+        [(run_id, now, inputs, outputs, complete)],
+        "run_id string, recorded_at timestamp, inputs string, outputs array<string>, complete boolean",
     )
-    path = output_path(root, "_runs", run_id)
-    done.coalesce(1).write.mode("overwrite").parquet(path)
-    return path
+    record.coalesce(1).write.mode("overwrite").parquet(output_path(root, "_runs", run_id))
+
+
+def recorded_run(spark: SparkSession, root: str, run_id: str) -> Row | None:
+    """The record of ``run_id``; none if it never started or stopped while writing the record."""
+    try:
+        return spark.read.parquet(output_path(root, "_runs", run_id)).first()
+    except AnalysisException:
+        return None
 
 
 def run_is_complete(spark: SparkSession, root: str, run_id: str) -> bool:
-    return output_is_written(spark, root, "_runs", run_id)
+    record = recorded_run(spark, root, run_id)
+    return record is not None and record["complete"]

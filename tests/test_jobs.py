@@ -1,11 +1,13 @@
 """Jobs write every output under the run id, replace them on rerun and resume."""
 
 import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from cashcast.operators.calendar import us_federal_holidays
-from cashcast.plans import catalog
+from cashcast.plans import catalog, jobs
 from cashcast.plans.context import InputPaths
 from cashcast.plans.jobs import cash_forecast_run_job
 from cashcast.sources.sinks import run_is_complete
@@ -46,19 +48,44 @@ def test_run_writes_all_outputs_and_is_idempotent(spark, folder, tmp_path):
     assert spark.read.parquet(os.path.join(root, "clean_ledger", "run_id=r1")).count() == 10
 
 
-def test_stopped_run_resumes(spark, folder, tmp_path):
+def test_stopped_run_resumes(spark, folder, tmp_path, monkeypatch):
     root = str(tmp_path / "out")
     paths = InputPaths.in_folder(folder)
     cash_forecast_run_job(spark, paths, root, "r2")
-    # Pretend the run stopped before its last output and completion mark.
-    for name in ("weekly_cash", "_runs"):
-        marker = os.path.join(root, name, "run_id=r2", "_SUCCESS")
-        os.remove(marker)
-    weekly = cash_forecast_run_job(spark, paths, root, "r2")
+    detail = os.path.join(root, "receivables_detail", "run_id=r2", "_SUCCESS")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # A replacing rerun stops halfway: the run is no longer complete.
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "plan_to_cash_job", stop)
+        with pytest.raises(RuntimeError):
+            cash_forecast_run_job(spark, paths, root, "r2")
+    assert not run_is_complete(spark, root, "r2")
+    written = os.stat(detail).st_mtime_ns
+    weekly = cash_forecast_run_job(spark, paths, root, "r2", resume=True)
+    assert os.stat(detail).st_mtime_ns == written
     assert _rows(weekly) == _rows(catalog.cash_forecast_run(spark, folder))
     assert run_is_complete(spark, root, "r2")
 
 
+def test_rerun_with_corrected_ledger_replaces_outputs(spark, folder, tmp_path):
+    corrected = str(tmp_path / "in")
+    shutil.copytree(folder, corrected)
+    root, paths = str(tmp_path / "out"), InputPaths.in_folder(corrected)
+    before = sum(r.amount for r in cash_forecast_run_job(spark, paths, root, "r3").collect() if r.source == "receivables")
+    ledger = spark.read.parquet(os.path.join(folder, "ledger.parquet"))
+    # An extra column of the extract must reach the invoice detail too.
+    doubled = ledger.withColumn("amount", (F.col("amount") * 2).cast("decimal(18,2)")).withColumn("region", F.lit("north"))
+    doubled.write.mode("overwrite").parquet(os.path.join(corrected, "ledger.parquet"))
+    for resume in (True, False):
+        again = cash_forecast_run_job(spark, paths, root, "r3", resume=resume).collect()
+        assert sum(r.amount for r in again if r.source == "receivables") == 2 * before
+    detail = spark.read.parquet(os.path.join(root, "receivables_detail", "run_id=r3"))
+    assert {r.region for r in detail.select("region").collect()} == {"north"}
+
+
 def test_stream_ingest_equals_clean_ledger(spark, folder):
     streamed = ledger_stream.ledger_stream_ingest(spark, folder)
     batch = catalog.clean_ledger(spark, folder)

@@ -33,3 +33,9 @@ def test_resent_line_replaces_older_version_and_split_payments_stay(spark, tmp_p
     first = merge_extract_into_table(spark, None, current, str(tmp_path / "v1"))
     second = merge_extract_into_table(spark, str(tmp_path / "v1"), extract, str(tmp_path / "v2"))
     assert first.count() == 2 and second.count() == 4
+
+
+def test_open_invoice_resent_as_paid_leaves_one_row(spark):
+    rows = [_row("INV1", "100.00", 1), _row("INV1", "100.00", 9, paid=45420.0, status="past")]
+    merged = merge_extract(spark.createDataFrame(rows[:1], LEDGER), spark.createDataFrame(rows[1:], LEDGER)).collect()
+    assert [(r.status, r.collection_date) for r in merged] == [("past", 45420.0)]
