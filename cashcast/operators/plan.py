@@ -269,3 +269,26 @@ def plan_reconciliation(plan: DataFrame, schedule: DataFrame, records: DataFrame
         "month_label",
         *[F.coalesce(F.col(c), zero).cast(MONEY).alias(c) for c in ("planned", "scheduled", "placeholder", "before_cutoff", "forecast")],
     )
+
+
+def plan_billing_gap(enriched: DataFrame, ledger: DataFrame, records: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Revenue planned for the cutoff month that is neither invoiced by the cutoff nor still forecast, per customer.
+
+    Customers are compared in upper case; plan lines without one form a null group. The gap is
+    negative where more was invoiced than planned.
+    """
+    customer = F.upper("cust_id").alias("cust_id")
+    month = F.col(cfg.month_columns[0])
+    billed = ledger.filter(F.col("doc_date").between(F.lit(cfg.month_start), F.lit(cfg.cutoff)))
+    parts = {
+        "planned": enriched.select(customer, F.when(month > 0, month).alias("amount")),
+        "billed": billed.select(customer, "amount"),
+        "still_expected": records.filter("month_offset = 0").select(customer, "amount"),
+    }
+    rows = None
+    for name, part in parts.items():
+        part = part.withColumn("part", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part)
+    sums = {name: F.coalesce(F.sum(F.when(F.col("part") == name, F.col("amount"))), F.lit(0)).cast(MONEY) for name in parts}
+    out = rows.groupBy("cust_id").agg(*(total.alias(name) for name, total in sums.items()))
+    return out.withColumn("gap", (F.col("planned") - F.col("billed") - F.col("still_expected")).cast(MONEY))

@@ -71,12 +71,12 @@ def attach_habits(rows: DataFrame, ladders: DataFrame | None, profiles: DataFram
     return rows
 
 
-def rung_offsets(ladder: Column, lead_days: int) -> Column:
+def rung_offsets(ladder: Column, lead_days: int | Column) -> Column:
     """Days added to the invoice date per rung: round half to even of (rung - lead)."""
-    return F.transform(ladder, lambda lag: F.bround(lag - F.lit(float(lead_days)), 0).cast("int"))
+    return F.transform(ladder, lambda lag: F.bround(lag - F.lit(lead_days).cast("double"), 0).cast("int"))
 
 
-def snapped_rungs(bdays: BusinessDays, lead_days: int) -> Column:
+def snapped_rungs(bdays: BusinessDays, lead_days: int | Column) -> Column:
     """Snapped candidate date of every rung of the row's ladder."""
     prof = F.col("weekday_nums")
     return F.transform(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
-from cashcast.operators import behaviour, calendar, ledger, plan, quality, receivables, statistics
+from cashcast.operators import behaviour, calendar, ledger, plan, quality, receivables, scenarios, statistics
 from cashcast.operators.receivables import DASHBOARD_COLUMNS
 from cashcast.plans import backtest, snapshot
 from cashcast.plans.context import ForecastContext
@@ -47,8 +47,11 @@ def lag_statistics(spark: SparkSession, data_dir: str, cfg: ForecastConfig | Non
 
 
 def lag_statistics_approx(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
-    """Lag statistics with approximate percentiles for very large ledgers."""
-    return statistics.lag_statistics(_ctx(spark, data_dir, cfg).history, approximate=True)
+    """Lag statistics for very large ledgers, where approximate percentiles would do.
+
+    They are exact all the same: a histogram of lags costs less than sketches of all rows.
+    """
+    return lag_statistics(spark, data_dir, cfg)
 
 
 def derived_lag_statistics(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
@@ -345,3 +348,22 @@ def customer_key_conflicts(spark: SparkSession, data_dir: str, cfg: ForecastConf
 def ledger_snapshot_merge(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Current ledger: the latest version of every line across extracts."""
     return snapshot.latest_lines(_ctx(spark, data_dir, cfg).raw_ledger)
+
+
+# Scenarios -----------------------------------------------------------------------------
+def ladder_parameter_sweep(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Weekly open-invoice cash for a grid of ladder gaps and lead days."""
+    c = _ctx(spark, data_dir, cfg)
+    return scenarios.ladder_parameter_sweep(c.open_ledger, c.customer_statistics, c.profile_numbers, c.business_days, c.cfg)
+
+
+def cash_range_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Weekly open-invoice cash as an expected amount with its spread."""
+    c = _ctx(spark, data_dir, cfg)
+    return scenarios.cash_range_forecast(c.open_ledger, c.history, c.cfg)
+
+
+def plan_billing_gap(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Revenue planned for the cutoff month that is missing from invoices and forecast."""
+    c = _ctx(spark, data_dir, cfg)
+    return plan.plan_billing_gap(c.enriched_plan, c.ledger, c.records, c.cfg)

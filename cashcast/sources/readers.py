@@ -4,11 +4,13 @@ Parquet and CSV are supported. Declared columns are bound by name and cast
 to their declared type; columns the schema does not know are kept after the
 declared ones so that extra extract fields flow through to detail outputs.
 CSV files are read as Latin-1 text with a header, because spreadsheet
-extracts arrive that way.
+extracts arrive that way. Their texts may hold line breaks, so each file is
+read by one task; large extracts should come as several files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +19,28 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cashcast.sources import schemas
 
 
+_THOUSANDS = r"^\s*[-+]?\d{1,3}(,\d{3})+(\.\d*)?\s*$"
+
+
 def _numeric_text(c: Column, target) -> Column:
-    """Cast text to a number, treating blanks and unparsable text as null."""
-    return F.when(F.trim(c) == "", F.lit(None)).otherwise(c).try_cast(target)
+    """Cast text, with or without thousands separators, to a number; blanks and unparsable text give null."""
+    plain = F.when(c.rlike(_THOUSANDS), F.replace(c, F.lit(","))).otherwise(c)
+    return F.when(F.trim(c) == "", F.lit(None)).otherwise(plain).try_cast(target)
 
 
 def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
     """Rename known headers, cast declared columns, keep extra columns last.
 
     A spreadsheet may hold NaN in number columns; NaN means "no value" and
-    becomes null.
+    becomes null. Declared columns that the forecast does not need
+    (``schemas.OPTIONAL``) are null if the input lacks them.
     """
     renames = renames or {}
     for src, dst in renames.items():
         if src in df.columns and src != dst:
             df = df.withColumnRenamed(src, dst)
+    absent = [f for f in schema.fields if f.name in schemas.OPTIONAL and f.name not in df.columns]
+    df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"input lacks declared columns: {missing}")
@@ -60,14 +69,10 @@ def _fmt(path: str, fmt: str | None) -> str:
 
 
 def load_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The stored table as it is: parquet, or Latin-1 CSV text with a header."""
+    """The stored table as it is: parquet, or Latin-1 CSV text with a header, empty text as null."""
     if _fmt(path, fmt) == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("encoding", "ISO-8859-1")
-            .option("inferSchema", False)
-            .csv(path)
-        )
+        raw = spark.read.csv(path, header=True, encoding="ISO-8859-1", multiLine=True, escape='"')
+        return raw.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns))
     return spark.read.parquet(path)
 
 
@@ -110,11 +115,15 @@ def read_revenue_plan(
     spark: SparkSession, path: str, fmt: str | None = None, months: tuple[str, ...] | None = None
 ) -> DataFrame:
     """The revenue plan, with the amount columns named in ``months`` (else those of the declared schema)."""
-    schema = schemas.REVENUE_PLAN
-    if months:
-        keys = [f for f in schema.fields if f.dataType != schemas.MONEY]
-        schema = StructType([*keys, *(StructField(m, schemas.MONEY) for m in months)])
-    return read_table(spark, path, schema, schemas.PLAN_CSV_NAMES, fmt)
+    keys = [f for f in schemas.REVENUE_PLAN.fields if f.dataType != schemas.MONEY]
+    months = months or tuple(f.name for f in schemas.REVENUE_PLAN.fields if f.dataType == schemas.MONEY)
+    schema = StructType([*keys, *(StructField(m, schemas.MONEY) for m in months)])
+    return read_table(spark, path, schema, {**schemas.PLAN_CSV_NAMES, **{month_header(m): m for m in months}}, fmt)
+
+
+def month_header(column: str) -> str:
+    """A plan month's header in spreadsheet extracts: fcst_2024_07 is headed Jul'24 Fcst."""
+    return dt.datetime.strptime(column, "fcst_%Y_%m").strftime("%b'%y Fcst")
 
 
 def read_customer_map(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

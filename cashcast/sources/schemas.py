@@ -86,6 +86,9 @@ HOLIDAY_CALENDAR = StructType(
     ]
 )
 
+# Declared columns that an input may lack.
+OPTIONAL = {"doc_type", "extracted_at"}
+
 # Header names of spreadsheet extracts, mapped to the column names above.
 LEDGER_CSV_NAMES = {
     "Ref Nbr": "ref_nbr",

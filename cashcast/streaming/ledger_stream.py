@@ -28,15 +28,16 @@ from cashcast.sources.schemas import LEDGER
 
 
 def ledger_file_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 16
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Ledger extract files in ``source_dir`` as a stream, in any order of arrival."""
-    return (
-        spark.readStream.schema(LEDGER)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Ledger extract files in ``source_dir`` as a stream, in any order of arrival.
+
+    A micro-batch takes all files that wait, unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(LEDGER).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def ingest_ledger_files(
@@ -60,26 +61,21 @@ def ingest_ledger_files(
     return writer.start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def _merge_state(spark: SparkSession, folder: str, batch_id: int, delta: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Add ``delta`` counts to the state of the previous batch; write and return this batch's state.
 
     Each batch writes its own version folder, so a replayed batch rewrites
-    the same version from the same inputs and never counts twice.
+    the same version from the same inputs and never counts twice. If the
+    previous version is gone, reading it fails and stops the stream: going on
+    would forget all history before this batch.
     """
-    previous = f"{folder}/batch={batch_id - 1}"
     merged = delta
-    if batch_id > 0 and _exists(spark, previous):
-        merged = spark.read.parquet(previous).unionByName(delta)
+    if batch_id > 0:
+        merged = spark.read.parquet(f"{folder}/batch={batch_id - 1}").unionByName(delta)
     merged = merged.groupBy(*keys).agg(F.sum(count).alias(count))
     path = f"{folder}/batch={batch_id}"
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def maintain_weekly_receivables(
@@ -92,7 +88,7 @@ def maintain_weekly_receivables(
     cfg: ForecastConfig | None = None,
     file_glob: str = "*.parquet",
     once: bool = True,
-    files_per_batch: int = 16,
+    files_per_batch: int | None = None,
 ):
     """Keep the weekly open-invoice cash table current as extract rows stream in.
 
@@ -110,8 +106,11 @@ def maintain_weekly_receivables(
     state = f"{checkpoint_dir}/state"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_ledger(conform(batch, LEDGER))
-        cleaned.write.mode("overwrite").partitionBy("status").parquet(f"{ledger_dir}/batch={batch_id}")
+        rows = clean_ledger(conform(batch, LEDGER))
+        rows.write.mode("overwrite").partitionBy("status").parquet(f"{ledger_dir}/batch={batch_id}")
+        # The schema is given, since a batch without usable rows leaves no files to infer it from.
+        written = spark.read.schema(rows.schema)
+        cleaned = written.parquet(f"{ledger_dir}/batch={batch_id}")
         hist = _merge_state(
             spark, f"{state}/lag_histogram", batch_id,
             value_histogram(history_rows(cleaned, cfg.history_start)), ["company", "cust_id", "v"], "n",
@@ -123,7 +122,7 @@ def maintain_weekly_receivables(
         ctx = ForecastContext(spark, paths, cfg)
         earliest = cfg.cutoff - dt.timedelta(days=cfg.max_age_days)
         ctx.__dict__["open_ledger"] = (
-            spark.read.parquet(ledger_dir)
+            written.parquet(ledger_dir)
             .filter((F.col("status") == OPEN) & (F.col("doc_date") >= F.lit(earliest)))
             .select(*CLEAN_COLUMNS)
         )
