@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cashcast.operators.calendar import us_federal_holidays
@@ -139,3 +140,25 @@ def test_receivables_job_alone_writes_its_outputs(spark, folder, tmp_path):
     assert {r.week for r in weekly.collect()} == {1, 3}
     for name in ("lag_statistics", "weekday_shares", "receivables_detail", "receivables_dashboard", "weekly_receivables"):
         assert os.path.exists(os.path.join(root, name, "run_id=solo", "_SUCCESS")), name
+
+
+def _maintain(spark, folder, source, run):
+    ledger_stream.maintain_weekly_receivables(
+        spark, source, InputPaths.in_folder(folder), f"{run}/ledger", f"{run}/weekly", f"{run}/checkpoint"
+    )
+
+
+def test_stream_accepts_a_first_batch_without_usable_rows_and_stops_on_lost_state(spark, folder, tmp_path):
+    source, run = str(tmp_path / "extracts"), str(tmp_path / "run")
+    raw = spark.read.parquet(os.path.join(folder, "ledger.parquet"))
+    raw.filter("amount <= 0").coalesce(1).write.parquet(source)
+    _maintain(spark, folder, source, run)
+    assert spark.read.parquet(f"{run}/weekly").count() == 0
+    raw.filter("amount > 0").coalesce(1).write.mode("append").parquet(source)
+    _maintain(spark, folder, source, run)
+    assert _rows(spark.read.parquet(f"{run}/weekly")) == _rows(catalog.receivables_report(spark, folder))
+
+    os.rename(f"{run}/checkpoint/state/lag_histogram/batch=1", f"{run}/lost")
+    raw.coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(StreamingQueryException):
+        _maintain(spark, folder, source, run)
