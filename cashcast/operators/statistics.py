@@ -63,6 +63,24 @@ def history_rows(
     return rows
 
 
+def _measures(x: Column, approximate: bool) -> list[Column]:
+    fr = F.array(*[F.lit(f) for f in _FRACTIONS])
+    if approximate:
+        q = F.percentile_approx(x, fr, 10000)
+    else:
+        q = F.percentile(x, fr)
+    return [
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("stddev"),
+        F.var_samp(x).alias("variance"),
+        F.count(x).alias("count"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        F.mode(x, True).alias("mode"),
+        q.alias("_q"),
+    ]
+
+
 def _finish(df: DataFrame) -> DataFrame:
     q = {f: F.col("_q")[i].cast("double") for i, f in enumerate(_FRACTIONS)}
     return df.withColumns(
@@ -106,22 +124,32 @@ def lag_statistics(
     rows: DataFrame,
     value: str = "dso_days",
     grains: dict[str, list[str]] | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Sixteen statistics of ``value`` per grain; key columns outside a grain are null.
 
     Percentiles interpolate linearly at position q * (n - 1) of the sorted
     values; the mode is the most frequent value, the smallest on ties;
     standard deviation and variance are sample measures, null for one value.
+    With ``approximate`` the percentiles come from mergeable sketches over
+    the rows instead.
     """
     grains = grains or GRAINS
     x = F.col(value).cast("double")
-    # Grouping sets repeat their input for every grain, so rows are counted first.
-    counted = rows.groupBy(*KEY_COLUMNS, x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    sets = [[*cols, "v"] for cols in grains.values()]
-    hist = counted.groupingSets(sets, *KEY_COLUMNS, "v").agg(
-        (F.grouping_id() / 2).cast("int").alias("_gid"), F.sum("n").alias("n")
-    )
-    g = _from_histogram(hist, ["_gid", *KEY_COLUMNS])
+    if approximate:
+        g = _finish(
+            rows.groupingSets([list(cols) for cols in grains.values()], *KEY_COLUMNS).agg(
+                F.grouping_id().alias("_gid"), *_measures(x, True)
+            )
+        )
+    else:
+        # Grouping sets repeat their input for every grain, so rows are counted first.
+        counted = rows.groupBy(*KEY_COLUMNS, x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        sets = [[*cols, "v"] for cols in grains.values()]
+        hist = counted.groupingSets(sets, *KEY_COLUMNS, "v").agg(
+            (F.grouping_id() / 2).cast("int").alias("_gid"), F.sum("n").alias("n")
+        )
+        g = _from_histogram(hist, ["_gid", *KEY_COLUMNS])
     name = F.lit(None).cast("string")
     for grain, cols in grains.items():
         name = F.when(F.col("_gid") == _grouping_id(cols), F.lit(grain)).otherwise(name)
@@ -139,11 +167,15 @@ def statistics_from_histogram(hist: DataFrame) -> DataFrame:
     return _from_histogram(merged, ["company", "cust_id"]).select("company", "cust_id", *MEASURES)
 
 
-def customer_statistics(rows: DataFrame, value: str = "dso_days") -> DataFrame:
+def customer_statistics(rows: DataFrame, value: str = "dso_days", approximate: bool = False) -> DataFrame:
     """Statistics at grain (company, cust_id) only, with a plain group-by."""
     x = F.col(value).cast("double")
-    hist = rows.groupBy("company", "cust_id", x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    return _from_histogram(hist, ["company", "cust_id"]).select("company", "cust_id", *MEASURES)
+    if approximate:
+        g = _finish(rows.groupBy("company", "cust_id").agg(*_measures(x, True)))
+    else:
+        hist = rows.groupBy("company", "cust_id", x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        g = _from_histogram(hist, ["company", "cust_id"])
+    return g.select("company", "cust_id", *MEASURES)
 
 
 def mode_frequency(rows: DataFrame, value: str = "dso_days") -> DataFrame:
