@@ -4,15 +4,15 @@ A document is its set of five-word shingles. Its signature has 80 MinHash values
 cut into 10 chunks of 8. If two signatures differ in at most 19 values, then by the pigeonhole
 principle some chunk differs in at most one value; so each chunk is indexed 8 times, each time
 without one of its values, and the two signatures meet under one of those keys. Two sets with a
-Jaccard similarity of 0.85 miss each other with a probability of 2 in 100,000, and more similar
-ones less often.
+Jaccard similarity of 0.8 miss each other with a probability of 1 in 1000, those with 0.85 with one
+of 2 in 100,000, and more similar ones less often.
 
 Documents that meet under any key form a cluster. Within it, sets are compared in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from cashcast.llm.text_blocks import Block, blocks, mix, row_numbers
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_VALUES = 10, 8
+#: Least share of their union that two sets have in common, if nothing else is asked for.
 SIMILARITY_PERCENT = 85
 #: Clusters are compared in blocks of about this many documents.
 BLOCK_DOCUMENTS = 1000
@@ -97,7 +98,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
+def _linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs from left x right that are similar enough, but for pairs already connected by others."""
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -113,36 +114,39 @@ def _linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> Iter
         marked[own] = 1
         common = np.add.reduceat(marked[flat], starts)
         marked[own] = 0
-        near = 100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes[right] - common)
+        near = 100 * common >= percent * (sizes[i] + sizes[right] - common)
         for j in right[near]:
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
                 yield i, j
 
 
-def _compare(rows: pa.Table) -> pa.Table:
-    """Links between the documents of each pair of blocks (cluster, low, high)."""
-    sets: list[np.ndarray] = []
-    for chunk in rows.column("text").chunks:
-        for block in blocks(chunk):
-            hashes, starts = shingles(block)
-            sets += [hashes[a:b] for a, b in zip(starts, starts[1:], strict=False)]
-    node, cluster, low, high, block = (rows.column(c).to_numpy() for c in ("node", "cluster", "low", "high", "block"))
-    order = np.lexsort((high, low, cluster))
-    new = np.any([np.diff(x[order]) != 0 for x in (cluster, low, high)], axis=0)
-    links = []
-    for members in np.split(order, np.flatnonzero(new) + 1):
-        # A repeated id may have brought a text without words.
-        members = members[[len(sets[i]) > 0 for i in members]]
-        here = np.arange(len(members))
-        left, right = (here[block[members] == x[members]] for x in (low, high))
-        if len(left) and len(right):
-            links += [(node[members[i]], node[members[j]]) for i, j in _linked([sets[i] for i in members], left, right)]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
-
-
-def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+def _comparer(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def compare(rows: pa.Table) -> pa.Table:
+        """Links between the documents of each pair of blocks (cluster, low, high)."""
+        sets: list[np.ndarray] = []
+        for chunk in rows.column("text").chunks:
+            for block in blocks(chunk):
+                hashes, starts = shingles(block)
+                sets += [hashes[a:b] for a, b in zip(starts, starts[1:], strict=False)]
+        node, cluster, low, high, block = (rows.column(c).to_numpy() for c in ("node", "cluster", "low", "high", "block"))
+        order = np.lexsort((high, low, cluster))
+        new = np.any([np.diff(x[order]) != 0 for x in (cluster, low, high)], axis=0)
+        links = []
+        for members in np.split(order, np.flatnonzero(new) + 1):
+            # A repeated id may have brought a text without words.
+            members = members[[len(sets[i]) > 0 for i in members]]
+            here = np.arange(len(members))
+            left, right = (here[block[members] == x[members]] for x in (low, high))
+            if len(left) and len(right):
+                links += [(node[members[i]], node[members[j]]) for i, j in _linked([sets[i] for i in members], left, right, percent)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
+def _links(texts: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Links between documents of the same cluster, enough of them to connect all that are similar.
 
     Clusters are cut into blocks, and each pair of blocks is compared by itself, so a cluster of
@@ -163,16 +167,16 @@ def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     rows = texts.where("wanted").select("node", "text").join(members, "node")
     bundles = members.count() // BLOCK_DOCUMENTS + 1
     bundle = F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(bundles)).alias("bundle")
-    return rows.groupBy(bundle).applyInArrow(_compare, "a long, b long")
+    return rows.groupBy(bundle).applyInArrow(_comparer(percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of near-duplicates of every row: its id, n_shingles, component_id and kept.
 
     Words are runs of non-space characters, with A-Z in lower case. Documents are linked if
-    their sets of five-word shingles have at least 85% of their union in common; a document of
-    fewer words has them all as its only shingle, and one without words or text has none and is
-    linked with nothing. component_id is the smallest id that links lead to, the row's own
+    their sets of five-word shingles have at least ``percent`` of their union in common; a document
+    of fewer words has them all as its only shingle, and one without words or text has none and is
+    linked with nothing. Below 80 percent, more and more similar pairs are missed. component_id is the smallest id that links lead to, the row's own
     included; kept tells whether it is the row's own. Null ids rank above all others. Ids should
     be unique: rows that repeat one with another text may be linked through it.
     """
@@ -189,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
     shared = possibly_in(keys, "key", filter_of(keys, "key", repeated=True), "shared").where("shared").drop("shared")
     met = with_group(shared, ["key"], "node", {"first": F.min("node")}, {"first": F.min("first")})
-    groups = components(stored(_links(texts, components(met.select("node", "first"))), "links"))
+    groups = components(stored(_links(texts, components(met.select("node", "first")), percent), "links"))
 
     # Most sets stand alone, and their documents need no look-up.
     sets = nodes.select("node", "copies", *same_set).join(groups, "node", "left").where("copies > 1 or component is not null")
@@ -204,9 +208,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id, with the input's columns."""
-    found = near_duplicates(docs, id_column, text_column)
+    found = near_duplicates(docs, id_column, text_column, percent)
     dropped = stored(found.where("not kept").select(F.col(id_column).alias("dropped")).distinct(), "dropped")
     rows, at = masked(docs)
     rows = rows.withColumn("mark", F.xxhash64(at[id_column]))

@@ -28,8 +28,8 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of near-duplicates, which share 80% of their shingles or more."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cashcast.llm import chat_format, context_tree, graph_search, language_profiles, mixing, packing, subword_quality, toxicity
 from cashcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from cashcast.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -82,6 +83,19 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_pipeline_drops_copies_of_four_fifths(spark):
+    base = words(104, 7)
+    # One changed word changes five of a hundred shingles: 90 of 110 are common after two changes, 85 of 115 after three.
+    two, three = base[:], base[:]
+    for at in (20, 50):
+        two[at] = "changed"
+    for at in (30, 60, 90):
+        three[at] = "altered"
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((base, two, three))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, frame, "").collect()} == {0, 2}
+    assert drop_near_duplicates(frame).count() == 3
+
+
 def test_mixing_reaches_targets(docs, empty):
     plan = mixing.mixing_plan(docs).collect()
     assert len(plan) == len(rows())
