@@ -40,6 +40,20 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """The rows of a table of Parquet files, dealt to tasks in the order in which Spark wrote them.
+
+    Without this, files are read by size. A file's name begins with the number of the task that wrote it.
+    """
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    hidden = [f"c{i}" for i in range(len(rows.columns))]
+    order = ["task", "file", "row"]
+    placed = rows.select("*", task, name, F.col("_metadata.row_index")).toDF(*hidden, *order)
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.select(*(F.col(h).alias(c) for h, c in zip(hidden, rows.columns, strict=True)))
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, every other character as it is."""
     return F.translate(text, _CAPITALS, _CAPITALS.lower())

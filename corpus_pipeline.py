@@ -14,7 +14,7 @@ from cashcast.llm.mixing import mixed_corpus
 from cashcast.llm.near_dedup import drop_near_duplicates
 from cashcast.llm.packing import pack_documents
 from cashcast.llm.subword_quality import drop_poor
-from cashcast.llm.tables import stored
+from cashcast.llm.tables import in_written_order, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents, with token ids, in full training sequences."""
-    return pack_documents(docs)
+    """Pieces of documents, with token ids, in full training sequences and steps.
+
+    Steps keep the order in which the documents were written, but for those that are packed together.
+    """
+    return pack_documents(in_written_order(docs))
 
 
 STAGES = [
