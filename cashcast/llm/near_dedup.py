@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashcast.llm.bloom import filter_of, possibly_in
@@ -61,8 +61,8 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: number of shingles, two hashes that stand for the whole set, and the signature."""
     for batch in batches:
-        ids = batch.column(0)
-        for block in blocks(batch.column(1)):
+        keys, ids, texts = batch.columns
+        for block in blocks(texts):
             hashes, starts = shingles(block)
             n = np.diff(starts)
             some = np.flatnonzero(n)
@@ -75,6 +75,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i in range(2):
                     sets[i, some] = np.add.reduceat(mix(hashes + np.uint64(i << 60)), starts[:-1][some])
             yield pa.record_batch({
+                "key": keys.slice(block.first, block.rows),
                 "id": ids.slice(block.first, block.rows),
                 "n": pa.array(n, pa.int64()),
                 "set_a": pa.array(sets[0].view(np.int64)),
@@ -134,8 +135,6 @@ def _comparer(percent: int) -> Callable[[pa.Table], pa.Table]:
         new = np.any([np.diff(x[order]) != 0 for x in (cluster, low, high)], axis=0)
         links = []
         for members in np.split(order, np.flatnonzero(new) + 1):
-            # A repeated id may have brought a text without words.
-            members = members[[len(sets[i]) > 0 for i in members]]
             here = np.arange(len(members))
             left, right = (here[block[members] == x[members]] for x in (low, high))
             if len(left) and len(right):
@@ -163,57 +162,74 @@ def _links(texts: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     # Texts of documents that are in no cluster stay where they are.
     mark = F.xxhash64("node")
     wanted = filter_of(members.select(mark.alias("mark")), "mark")
-    texts = possibly_in(texts.withColumnRenamed("id", "node").withColumn("mark", mark), "mark", wanted, "wanted")
+    texts = possibly_in(texts.withColumn("mark", mark), "mark", wanted, "wanted")
     rows = texts.where("wanted").select("node", "text").join(members, "node")
     bundles = members.count() // BLOCK_DOCUMENTS + 1
     bundle = F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(bundles)).alias("bundle")
     return rows.groupBy(bundle).applyInArrow(_comparer(percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The group of near-duplicates of every row: its id, n_shingles, component_id and kept.
+def _key(row_id: str, text: str) -> Column:
+    """Stands for a row, whose id may be null or repeated; only rows equal in both share it."""
+    return F.xxhash64(F.col(row_id), F.col(text))
 
-    Words are runs of non-space characters, with A-Z in lower case. Documents are linked if
-    their sets of five-word shingles have at least ``percent`` of their union in common; a document
-    of fewer words has them all as its only shingle, and one without words or text has none and is
-    linked with nothing. Below 80 percent, more and more similar pairs are missed. component_id is the smallest id that links lead to, the row's own
-    included; kept tells whether it is the row's own. Null ids rank above all others. Ids should
-    be unique: rows that repeat one with another text may be linked through it.
-    """
-    none = F.lit((1 << 63) - 1)
-    texts = docs.select(F.coalesce(F.col(id_column), none).alias("id"), F.col(text_column).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketch, "id long, n long, set_a long, set_b long, signature binary"), "sketches")
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    """Every row's key, id, number of shingles n, and the first row of its group (null if it stands alone)."""
+    texts = docs.select(_key(id_column, text_column).alias("key"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    sketches = stored(texts.mapInArrow(_sketch, "key long, id long, n long, set_a long, set_b long, signature binary"), "sketches")
 
     # Documents with equal sets need one representative only.
     same_set = ["set_a", "set_b"]
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
     nodes = sketches.where("n > 0").groupBy(*same_set).agg(
-        F.min("id").alias("node"), F.count("*").alias("copies"), F.min_by("signature", "id").alias("signature")
+        F.min(first).alias("first"), F.count("*").alias("copies"), F.min_by("signature", "key").alias("signature")
     )
-    nodes = stored(nodes, "nodes")
+    nodes = stored(nodes.withColumn("node", F.col("first.key")), "nodes")
     keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
     shared = possibly_in(keys, "key", filter_of(keys, "key", repeated=True), "shared").where("shared").drop("shared")
     met = with_group(shared, ["key"], "node", {"first": F.min("node")}, {"first": F.min("first")})
+    texts = texts.select(F.col("key").alias("node"), "text")
     groups = components(stored(_links(texts, components(met.select("node", "first")), percent), "links"))
+    groups = groups.select("node", "component")
+    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
 
     # Most sets stand alone, and their documents need no look-up.
-    sets = nodes.select("node", "copies", *same_set).join(groups, "node", "left").where("copies > 1 or component is not null")
-    sets = stored(sets.select(*same_set, F.coalesce("component", "node").alias("component")), "sets")
-    found = sketches.select("id", "n", *same_set).join(sets, same_set, "left")
-    component = F.coalesce("component", "id")
+    sets = nodes.drop("signature").join(groups, "node", "left").where("copies > 1 or component is not null")
+    sets = sets.withColumn("component", F.coalesce("component", "node"))
+    sets = with_group(sets, ["component"], "node", {"least": F.min("first")}, {"least": F.min("least")})
+    sets = stored(sets.select(*same_set, F.col("least").alias("first")), "sets")
+    return sketches.select("key", "id", "n", *same_set).join(sets, same_set, "left").drop(*same_set)
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The group of near-duplicates of every row: its id, n_shingles, component_id and kept.
+
+    Words are runs of non-space characters, with A-Z in lower case. Documents are linked if
+    their sets of five-word shingles have at least ``percent`` of their union in common; a document
+    of fewer words has them all as its only shingle, and one without words or text has none and is
+    linked with nothing. Below 80 percent, more and more similar pairs are missed. component_id is
+    the smallest id that links lead to, the row's own included, and kept tells whether the row is
+    the one that has it. Null ids rank above all others. Rows with one id, or none, but other texts
+    are documents of their own, of which one is kept if they are linked; rows equal in id and text
+    are one document.
+    """
+    found = _grouped(docs, id_column, text_column, percent)
+    alone = F.col("first").isNull()
     return found.select(
-        F.nullif("id", none).alias(id_column),
+        F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
-        F.nullif(component, none).alias("component_id"),
-        (F.col("id") == component).alias("kept"),
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        (alone | (F.col("first.key") == F.col("key"))).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id, with the input's columns."""
-    found = near_duplicates(docs, id_column, text_column, percent)
-    dropped = stored(found.where("not kept").select(F.col(id_column).alias("dropped")).distinct(), "dropped")
+    found = _grouped(docs, id_column, text_column, percent)
+    dropped = stored(found.where("first.key != key").select(F.col("key").alias("dropped")).distinct(), "dropped")
     rows, at = masked(docs)
-    rows = rows.withColumn("mark", F.xxhash64(at[id_column]))
-    rows = possibly_in(rows, "mark", filter_of(dropped.select(F.xxhash64("dropped").alias("mark")), "mark"), "suspect")
-    suspects = rows.where("suspect").join(dropped, F.col(at[id_column]).eqNullSafe(F.col("dropped")), "left_anti")
+    rows = rows.withColumn("mark", _key(at[id_column], at[text_column]))
+    rows = possibly_in(rows, "mark", filter_of(dropped, "dropped"), "suspect")
+    suspects = rows.where("suspect").join(dropped, F.col("mark") == F.col("dropped"), "left_anti")
     return unmasked(rows.where("not suspect").unionByName(suspects), at)

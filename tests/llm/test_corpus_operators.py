@@ -83,6 +83,14 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_copies_go_by_row(spark):
+    text = words(100, 3)
+    near = " ".join([*text[:-1], "changed"])
+    texts = [(1, " ".join(text)), (None, near), (None, " ".join(words(50, 4))), (2, near + " more"), (2, " ".join(words(50, 5)))]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(r.text for r in drop_near_duplicates(frame).collect()) == sorted(texts[i][1] for i in (0, 2, 4))
+
+
 def test_pipeline_drops_copies_of_four_fifths(spark):
     base = words(104, 7)
     # One changed word changes five of a hundred shingles: 90 of 110 are common after two changes, 85 of 115 after three.
