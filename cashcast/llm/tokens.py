@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import re
 from pathlib import Path
 
 import numpy as np
@@ -59,13 +61,20 @@ class WordTokens:
 
     Such a tokenizer never joins a non-space character with white space after it, so a text
     can be cut there and each part looked up. Parts are known by a 64-bit hash of their bytes.
-    Strings of special tokens within a text are ordinary text.
+    Added tokens, such as an end mark, keep their own ids where a text contains them. They are
+    listed in the tokenizer's JSON file, which has the same name and lies beside the ranks;
+    without that file there are none.
     """
 
     def __init__(self, path: str, end_id: int):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        described = Path(path).with_suffix(".json")
+        listed = json.loads(described.read_text(encoding="utf-8"))["added_tokens"] if described.exists() else []
+        self.added = {token["content"]: token["id"] for token in listed}
+        # Without any, a pattern that never matches.
+        self.added_pattern = re.compile("|".join(map(re.escape, self.added)).encode() or b"(?!)")
         self.end_id = end_id
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
@@ -84,7 +93,8 @@ class WordTokens:
         # White space beyond ASCII, as U+00A0, is left joined with the space after it.
         two, three = data[np.maximum(cuts - 2, 0)], data[np.maximum(cuts - 3, 0)]
         cuts = cuts[(two != 0xC2) & ~(np.isin(three, (0xE1, 0xE2, 0xE3)) & np.isin(two, (0x80, 0x81, 0x9A)))]
-        starts = np.sort(np.concatenate([block.starts[:-1], cuts, text_ends]))
+        added = np.array([m.span() for m in self.added_pattern.finditer(data)], np.int64).reshape(-1)
+        starts = np.sort(np.concatenate([block.starts[:-1], cuts, text_ends, added]))
         starts = starts[np.concatenate([[True], starts[1:] != starts[:-1]])]
         ends = np.append(starts[1:], len(data))
         hashes = block.hashes(starts, ends)
@@ -105,8 +115,8 @@ class WordTokens:
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         """Tokenise new parts in one go, and tell their ids apart by the bytes that tokens stand for."""
         texts = [data[a:b].tobytes().decode() for a, b in zip(starts, ends, strict=True)]
-        alone = [i for i, t in enumerate(texts) if t[-1] in WHITE_SPACE]
-        joined = [i for i, t in enumerate(texts) if t[-1] not in WHITE_SPACE]
+        alone = [i for i, t in enumerate(texts) if t[-1] in WHITE_SPACE or t in self.added]
+        joined = [i for i, t in enumerate(texts) if t[-1] not in WHITE_SPACE and t not in self.added]
         # A part without leading white space gets a line feed, always a token of its own here.
         feeds = ["" if texts[i][0] in WHITE_SPACE else "\n" for i in joined]
         fed = np.array([len(f) for f in feeds], np.int64)
@@ -117,7 +127,7 @@ class WordTokens:
         own = np.ones(len(ids), bool)
         own[firsts[fed > 0]] = False
         lengths = bounds - firsts - fed
-        rest = [self.tokenizer.encode_ordinary(texts[i]) for i in alone]
+        rest = [[self.added[texts[i]]] if texts[i] in self.added else self.tokenizer.encode_ordinary(texts[i]) for i in alone]
         self.known.add(hashes[joined + alone], len(self.starts) - 1)
         self.ids = np.concatenate([self.ids, ids[own], *(np.array(r, np.uint32) for r in rest)])
         lengths = np.concatenate([lengths, np.array([len(r) for r in rest], np.int64)])

@@ -134,8 +134,7 @@ def test_schedule_is_inverted(spark):
 def test_packing_covers_every_token(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    odd = ["a b  c\n\n d", " lead", "trail \n", "\x1cx\x1c", "it's 12ab\t\t x", "<|endoftext|>", "日本 語　x"]
+    odd = ["a b  c\n\n d", " lead", "trail \n", "\x1cx\x1c", "it's 12ab\t\t x", "<|endoftext|>", "a  <|endoftext|><|endoftext|> b\n<|endoftext|>c <|endoftext", "日本 語　x"]
     texts = {i: t for i, t, *_ in rows()} | {100 + i: t for i, t in enumerate(odd)}
     more = docs.sparkSession.createDataFrame(list(texts.items()), "doc_id long, text string")
     pieces = packing.pack_documents(more).orderBy("doc_id", "start").collect()
