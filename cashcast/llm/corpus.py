@@ -14,6 +14,8 @@ from cashcast.llm.near_dedup import near_duplicates
 from cashcast.llm.packing import pack_documents
 from cashcast.llm.subword_quality import fit_quality, score_quality
 from cashcast.llm.toxicity import fit_toxicity, score_toxicity
+from cashcast.llm.vector_duplicates import similar_vectors
+from cashcast.llm.whitening import fit_whitening, whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +83,27 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading uncorrelated components of every embedding, one row for each."""
+    rows = table(spark, folder, "embeddings")
+    model = fit_whitening(rows)
+    if model is None:
+        nothing = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], f"vec_id {rows.schema['vec_id'].dataType.simpleString()}, {nothing}")
+    parts = whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its links to others of its label and its group of near-duplicates."""
+    return similar_vectors(table(spark, folder, "embeddings"))
