@@ -61,3 +61,8 @@ def forecast_week(days_ahead: Column) -> Column:
 def roll_weekend_forward(d: Column) -> Column:
     """Move a Saturday or Sunday to the Monday after; other dates stay."""
     return F.when(F.weekday(d) >= 5, F.next_day(d, "Mon")).otherwise(d)
+
+
+def utc_date(moment: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

@@ -101,7 +101,7 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def _from_histogram(hist: DataFrame, keys: list[str]) -> DataFrame:
+def statistics_of(hist: DataFrame, keys: list[str]) -> DataFrame:
     """The sixteen measures per ``keys`` group of a (keys, v, n) histogram."""
     v, n = F.col("v"), F.col("n")
     total = F.sum(n)
@@ -149,7 +149,7 @@ def lag_statistics(
         hist = counted.groupingSets(sets, *KEY_COLUMNS, "v").agg(
             (F.grouping_id() / 2).cast("int").alias("_gid"), F.sum("n").alias("n")
         )
-        g = _from_histogram(hist, ["_gid", *KEY_COLUMNS])
+        g = statistics_of(hist, ["_gid", *KEY_COLUMNS])
     name = F.lit(None).cast("string")
     for grain, cols in grains.items():
         name = F.when(F.col("_gid") == _grouping_id(cols), F.lit(grain)).otherwise(name)
@@ -164,7 +164,7 @@ def value_histogram(rows: DataFrame, value: str = "dso_days") -> DataFrame:
 def statistics_from_histogram(hist: DataFrame) -> DataFrame:
     """Customer statistics from a (company, cust_id, v, n) histogram; histograms merge by summing n."""
     merged = hist.groupBy("company", "cust_id", "v").agg(F.sum("n").alias("n"))
-    return _from_histogram(merged, ["company", "cust_id"]).select("company", "cust_id", *MEASURES)
+    return statistics_of(merged, ["company", "cust_id"]).select("company", "cust_id", *MEASURES)
 
 
 def customer_statistics(rows: DataFrame, value: str = "dso_days", approximate: bool = False) -> DataFrame:
@@ -174,7 +174,7 @@ def customer_statistics(rows: DataFrame, value: str = "dso_days", approximate: b
         g = _finish(rows.groupBy("company", "cust_id").agg(*_measures(x, True)))
     else:
         hist = rows.groupBy("company", "cust_id", x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        g = _from_histogram(hist, ["company", "cust_id"])
+        g = statistics_of(hist, ["company", "cust_id"])
     return g.select("company", "cust_id", *MEASURES)
 
 

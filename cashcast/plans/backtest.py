@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashcast.functions.dates import forecast_week
+from cashcast.functions.ladders import first_after
 from cashcast.operators import behaviour, receivables, statistics
 from cashcast.operators.ledger import open_rows, settled_rows, with_age
 
@@ -25,11 +26,16 @@ from cashcast.operators.ledger import open_rows, settled_rows, with_age
 DEFAULT_LOOKBACK_DAYS = 91
 
 
-def lag_model_backtest(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame:
+def replayed_invoices(ctx, replay: dt.date | None = None) -> tuple[DataFrame, dt.date]:
+    """Invoices open at the replay date with the payment date predicted then, and that date.
+
+    collection_date is when an invoice was paid since, null if it still is open. ladder and
+    rung_dates are the customer's lags and the dates they gave.
+    """
     cfg = ctx.cfg
-    b = backtest_cutoff or cfg.cutoff - dt.timedelta(days=DEFAULT_LOOKBACK_DAYS)
+    b = replay or cfg.cutoff - dt.timedelta(days=DEFAULT_LOOKBACK_DAYS)
     shift = cfg.cutoff - b
-    bcfg = replace(cfg, cutoff=b, history_start=cfg.history_start - shift)
+    bcfg = replace(cfg.with_cutoff(b), history_start=cfg.history_start - shift)
     # Rows that reached the extract later were not known at the replay cutoff.
     arrived = ctx.ledger.filter(F.to_date("extracted_at") <= F.lit(b))
     known = arrived.filter(
@@ -46,9 +52,13 @@ def lag_model_backtest(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame
         "collection_date", F.lit(None).cast("date")
     )
     test = with_age(settled_later.unionByName(still_open), b, bcfg.max_age_days).filter("kept")
-    dated = receivables.with_model_date(
-        receivables.attach_habits(test, ladders, profiles), ctx.business_days, bcfg
-    )
+    rows = receivables.attach_habits(test, ladders, profiles)
+    rows = rows.withColumn("rung_dates", receivables.snapped_rungs(ctx.business_days, bcfg.lead_days))
+    return rows.withColumn("predicted_date", first_after(F.col("rung_dates"), b)), b
+
+
+def lag_model_backtest(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame:
+    dated, b = replayed_invoices(ctx, backtest_cutoff)
     err = F.datediff("predicted_date", "collection_date")
     pred_week = forecast_week(F.datediff("predicted_date", F.lit(b)))
     actual_week = forecast_week(F.datediff("collection_date", F.lit(b)))
@@ -85,3 +95,26 @@ def lag_model_backtest(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame
             "dated_invoices", "mean_abs_error_days", "share_within_7_days",
         )
     )
+
+
+def backtest_by_customer(ctx, backtest_cutoff: dt.date | None = None) -> DataFrame:
+    """Error per customer and ladder rung, over the replayed invoices that were paid since.
+
+    Shows whose gap or lead needs tuning: a rung whose mean error is far below 0 comes too early.
+    Invoices that no rung could date have a null rung.
+    """
+    dated, b = replayed_invoices(ctx, backtest_cutoff)
+    paid = dated.where("collection_date is not null")
+    place = F.array_position(F.transform("rung_dates", lambda d: d > F.lit(b)), True)
+    paid = paid.withColumn("rung", F.when(F.col("predicted_date").isNotNull(), place).cast("int"))
+    lag = F.get("ladder", F.col("rung") - 1)
+    error = F.datediff("predicted_date", "collection_date")
+    rows = paid.select("company", "cust_id", "rung", lag.alias("lag"), "amount", error.alias("error"))
+    return rows.groupBy("company", "cust_id", "rung").agg(
+        F.first("lag").alias("lag"),
+        F.count("*").alias("invoices"),
+        F.sum("amount").cast("decimal(18,2)").alias("amount"),
+        F.avg("error").alias("mean_error_days"),
+        F.avg(F.abs("error")).alias("mean_abs_error_days"),
+        F.avg((F.abs("error") <= 7).cast("int")).alias("share_within_7"),
+    )

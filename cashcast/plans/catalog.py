@@ -14,10 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
-from cashcast.operators import behaviour, calendar, ledger, plan, quality, receivables, scenarios, statistics
+from cashcast.operators import (
+    behaviour,
+    calendar,
+    lag_windows,
+    ledger,
+    plan,
+    pooling,
+    quality,
+    receivables,
+    rollforward,
+    scenarios,
+    statistics,
+    survival,
+)
 from cashcast.operators.receivables import DASHBOARD_COLUMNS
 from cashcast.plans import backtest, snapshot
 from cashcast.plans.context import ForecastContext
+from cashcast.session import run_folder
 
 
 def _ctx(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> ForecastContext:
@@ -98,6 +112,41 @@ def customer_payment_behaviour(spark: SparkSession, data_dir: str, cfg: Forecast
     return behaviour.customer_payment_behaviour(c.ledger, c.cfg.previous_month_end, c.cfg.trailing_days)
 
 
+def payment_survival_curve(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Share of each customer's invoices still unpaid after so many days, open ones counted too."""
+    c = _ctx(spark, data_dir, cfg)
+    return survival.payment_survival_curve(c.ledger, c.cfg.cutoff)
+
+
+def pooled_customer_lag(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Expected days-to-pay, drawn towards the company's mean the less history a customer has."""
+    c = _ctx(spark, data_dir, cfg)
+    return pooling.pooled_customer_lag(c.ledger, c.history)
+
+
+def pooled_lag_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Errors of the pooled lag and of plainer predictions, replayed 13 weeks before the cutoff."""
+    c = _ctx(spark, data_dir, cfg)
+    back = dt.timedelta(days=backtest.DEFAULT_LOOKBACK_DAYS)
+    return pooling.pooled_lag_backtest(c.ledger, c.cfg.history_start - back, c.cfg.cutoff - back)
+
+
+def rolling_lag_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    cfg: ForecastConfig | None = None,
+    spans: tuple[int, ...] = (3, 6, 12),
+    first_month: dt.date = dt.date(2022, 7, 1),
+) -> DataFrame:
+    """Lag statistics per customer for 3, 6 and 12 months up to every month since ``first_month``."""
+    c = _ctx(spark, data_dir, cfg)
+    path = run_folder(spark, "lag-blocks")
+    lag_windows.write_lag_blocks(c.ledger, path)
+    months = range(lag_windows.month_number(first_month), lag_windows.month_number(c.cfg.cutoff) + 1)
+    windows = [(dt.date(m // 12, m % 12 + 1, 1), n) for m in months for n in spans]
+    return lag_windows.window_lag_statistics(spark, path, windows)
+
+
 # Calendar ----------------------------------------------------------------------------
 def business_calendar(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     return _ctx(spark, data_dir, cfg).calendar.drop("next_business_date")
@@ -218,6 +267,16 @@ def lag_model_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig |
     return backtest.lag_model_backtest(_ctx(spark, data_dir, cfg))
 
 
+def backtest_by_customer(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Error of the open-invoice model per customer and ladder rung, replayed at an earlier cutoff."""
+    return backtest.backtest_by_customer(_ctx(spark, data_dir, cfg))
+
+
+def receivables_rollforward(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Each month's change in open receivables per company, from opening to closing balance."""
+    return rollforward.receivables_rollforward(_ctx(spark, data_dir, cfg).ledger_versions)
+
+
 # Plan to cash ----------------------------------------------------------------------
 def normalise_plan(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     return _ctx(spark, data_dir, cfg).plan

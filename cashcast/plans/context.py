@@ -31,13 +31,15 @@ class InputPaths:
     customer_map: str | None = None
     owner_map: str | None = None
     holiday_calendar: str | None = None
+    ledger_versions: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str, suffix: str = ".parquet") -> "InputPaths":
         def p(name: str) -> str:
             return os.path.join(folder, name + suffix)
 
-        return cls(p("ledger"), p("revenue_plan"), p("customer_map"), p("owner_map"), p("holiday_calendar"))
+        names = ("ledger", "revenue_plan", "customer_map", "owner_map", "holiday_calendar", "ledger_versions")
+        return cls(*map(p, names))
 
 
 # Business-day lookups already built in this process, keyed by the holiday
@@ -111,6 +113,11 @@ class ForecastContext:
         )
         return ledger.clean_ledger(raw)
 
+    @cached_property
+    def ledger_versions(self) -> DataFrame:
+        """Every delivered version of the ledger's lines, with the source system's line_id."""
+        return readers.read_ledger(self.spark, self.paths.ledger_versions)
+
     @cached_property
     def raw_plan(self) -> DataFrame:
         return readers.read_revenue_plan(self.spark, self.paths.revenue_plan, months=self.cfg.month_columns)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ledger", "revenue_plan", "customer_map", "owner_map", "holiday_calendar")
+TABLES = ("ledger", "ledger_versions", "revenue_plan", "customer_map", "owner_map", "holiday_calendar", "company_holidays")
 
 
 def duckdb_result(folder: str, sql: str):
