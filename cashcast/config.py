@@ -30,11 +30,12 @@ class ForecastConfig:
         times by this many days; zero steps disable it.
     trailing_days: width of the trailing window for lag and billing day.
     default_lag, default_billing_day: used for plan lines without history.
-    month_columns: the plan's monthly amount columns; the first one is the
-        cutoff month, the rest follow month by month.
+    month_columns: the plan's monthly amount columns; the first one must be
+        the cutoff month, the rest follow month by month. By default four.
     excluded_id_patterns: plan customer ids containing one of these are
         placeholders and are not forecast.
-    calendar_start, calendar_end: span of the business-day calendar.
+    calendar_start, calendar_end: span of the business-day calendar that a
+        run reports. Dates outside it are adjusted all the same.
     holiday_kinds: kinds of listed holidays that close a business day.
     """
 
@@ -48,22 +49,22 @@ class ForecastConfig:
     trailing_days: int = 90
     default_lag: float = 30.0
     default_billing_day: float = 30.0
-    month_columns: tuple[str, ...] = plan_month_columns(dt.date(2024, 7, 28))
+    month_columns: tuple[str, ...] | None = None
     excluded_id_patterns: tuple[str, ...] = ("TBD",)
     calendar_start: dt.date = dt.date(2022, 1, 1)
     calendar_end: dt.date = dt.date(2026, 12, 31)
     holiday_kinds: tuple[str, ...] = ("federal", "observed")
 
+    def __post_init__(self):
+        months = self.month_columns or plan_month_columns(self.cutoff)
+        if tuple(months) != plan_month_columns(self.cutoff, len(months)):
+            raise ValueError(f"the plan's months must start with that of the cutoff {self.cutoff}, not be {months}")
+        object.__setattr__(self, "month_columns", tuple(months))
+
     def with_cutoff(self, cutoff: dt.date) -> "ForecastConfig":
         """The same rules at another cutoff; the plan's months move with it."""
         return replace(self, cutoff=cutoff, month_columns=plan_month_columns(cutoff, len(self.month_columns)))
 
-    @property
-    def dating_span(self) -> tuple[dt.date, dt.date]:
-        """Days that payment dates are looked up in: the calendar's, and three years around the cutoff."""
-        around = dt.timedelta(days=3 * 366)
-        return min(self.calendar_start, self.cutoff - around), max(self.calendar_end, self.cutoff + around)
-
     @property
     def month_start(self) -> dt.date:
         return self.cutoff.replace(day=1)

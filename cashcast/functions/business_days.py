@@ -7,8 +7,8 @@ span: the offset to the adjusted date and the offset to the next business
 day on or after the date. A lookup is a constant-time array access that stays
 inside the JVM. The arrays hold one small integer per calendar day, so their
 size depends only on the calendar span, which is checked, never on the data.
-Outside the span only weekends are known: Saturday adjusts to Friday, Sunday
-to Monday.
+The span has to cover every holiday with a month to spare. Outside it only
+weekends close a day: Saturday adjusts to Friday, Sunday to Monday.
 """
 
 from __future__ import annotations

@@ -44,26 +44,34 @@ def ladder_parameter_sweep(
     )
 
 
-def cash_range_forecast(ledger: DataFrame, history: DataFrame, cfg: ForecastConfig) -> DataFrame:
-    """Expected open-invoice cash per week and its standard deviation.
+def payment_chances(invoices: DataFrame, history: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Add to rows of one customer and invoice date each the weeks of possible payment and their chances.
 
     A customer's past lags longer than an invoice's age are equally likely to be the invoice's own.
-    Invoices are independent. Those older than any past lag are expected in a null week.
+    Without such a lag the week is null and certain.
     """
-    amount = F.col("amount").cast("double")
-    invoices = kept_open_rows(ledger, cfg).groupBy(*LADDER_KEYS, "doc_date").agg(
-        F.sum(amount).alias("amount"), F.sum(amount * amount).alias("squares")
-    )
-    invoices = invoices.withColumn("age", F.datediff(F.lit(cfg.cutoff), "doc_date"))
+    columns = invoices.columns
     lags = value_histogram(history).groupBy(*LADDER_KEYS, F.floor("v").alias("lag")).agg(F.sum("n").alias("n"))
-    i, p = invoices.alias("i"), lags.alias("p")
+    i, p = invoices.withColumn("age", F.datediff(F.lit(cfg.cutoff), "doc_date")).alias("i"), lags.alias("p")
     same = (F.col("i.company") == F.col("p.company")) & (F.col("i.cust_id") == F.col("p.cust_id"))
     rows = i.join(p, same & (F.col("lag") > F.col("age")), "left").select("i.*", "lag", F.coalesce("n", F.lit(1)).alias("n"))
     rows = rows.withColumn("week", forecast_week((F.col("lag") - F.col("age")).cast("int")))
-    rows = rows.groupBy(*LADDER_KEYS, "doc_date", "amount", "squares", "week").agg(F.sum("n").alias("n"))
+    rows = rows.groupBy(*columns, "week").agg(F.sum("n").alias("n"))
     chance = F.col("n") / F.sum("n").over(Window.partitionBy(*LADDER_KEYS, "doc_date"))
-    rows = rows.withColumn("chance", chance)
-    return rows.groupBy("week").agg(
+    return rows.select(*columns, "week", chance.alias("chance"))
+
+
+def cash_range_forecast(ledger: DataFrame, history: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Expected open-invoice cash per week and its standard deviation.
+
+    Invoices are independent, with the chances of ``payment_chances``. Those older than any past lag are
+    expected in a null week.
+    """
+    amount = F.col("amount").cast("double")
+    invoices = kept_open_rows(ledger, cfg).groupBy(*LADDER_KEYS, "doc_date").agg(
+        F.sum(amount).alias("amount"), F.sum(amount * amount).alias("squares")
+    )
+    return payment_chances(invoices, history, cfg).groupBy("week").agg(
         F.sum(F.col("amount") * F.col("chance")).alias("expected_amount"),
         F.sqrt(F.sum(F.col("squares") * F.col("chance") * (1 - F.col("chance")))).alias("stddev"),
     )

@@ -17,6 +17,7 @@ from cashcast.config import ForecastConfig
 from cashcast.operators import (
     behaviour,
     calendar,
+    cash_quantiles,
     lag_windows,
     ledger,
     plan,
@@ -351,7 +352,11 @@ def combined_dashboard(spark: SparkSession, data_dir: str, cfg: ForecastConfig |
 
 def cash_forecast_run(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Weekly cash from open invoices and from planned invoices, one row per (source, week)."""
-    c = _ctx(spark, data_dir, cfg)
+    return weekly_cash(_ctx(spark, data_dir, cfg))
+
+
+def weekly_cash(c: ForecastContext) -> DataFrame:
+    """Weekly cash of any forecasting run, one row per (source, week)."""
     ar = receivables.weekly_receivables_with_dates(c.detail).select(
         F.lit("receivables").alias("source"), "week", "amount", "earliest_date"
     )
@@ -419,6 +424,12 @@ def cash_range_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig
     return scenarios.cash_range_forecast(c.open_ledger, c.history, c.cfg)
 
 
+def weekly_cash_quantiles(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Open-invoice cash that each week stays below with a chance of 5, 25, 50, 75 and 95 percent."""
+    c = _ctx(spark, data_dir, cfg)
+    return cash_quantiles.weekly_cash_quantiles(c.open_ledger, c.history, c.cfg)
+
+
 def plan_billing_gap(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Revenue planned for the cutoff month that is missing from invoices and forecast."""
     c = _ctx(spark, data_dir, cfg)

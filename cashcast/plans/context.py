@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
 from cashcast.functions.business_days import BusinessDays
-from cashcast.functions.dates import serial_on_or_after
+from cashcast.functions.dates import SERIAL_EPOCH, serial_of, serial_on_or_after
 from cashcast.operators import behaviour, calendar, ledger, plan, receivables, statistics
 from cashcast.sources import readers, schemas
 
@@ -43,7 +43,7 @@ class InputPaths:
 
 
 # Business-day lookups already built in this process, keyed by the holiday
-# file (path, modification time and length) and the calendar parameters, so
+# file (path, modification time and length) and the kinds of holidays, so
 # that runs over the same holiday list do not rebuild the calendar.
 _LOOKUPS: dict[tuple, BusinessDays] = {}
 
@@ -58,22 +58,31 @@ def _calendar_key(spark: SparkSession, path: str | None, cfg: ForecastConfig) ->
         return None
     status = fs.getContentSummary(hpath)
     stamp = fs.getFileStatus(hpath).getModificationTime()
-    return (hpath.toString(), stamp, status.getLength(), cfg.holiday_kinds, *cfg.dating_span)
+    return (hpath.toString(), stamp, status.getLength(), cfg.holiday_kinds)
 
 
 class ForecastContext:
+    """One run over the tables at ``paths``; a ledger or plan can also be given as a frame.
+
+    Without a holiday list, United States federal holidays are generated for all
+    years that the run's dates reach.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
         paths: InputPaths,
         cfg: ForecastConfig | None = None,
         raw_ledger: DataFrame | None = None,
+        raw_plan: DataFrame | None = None,
     ):
         self.spark = spark
         self.paths = paths
         self.cfg = cfg or ForecastConfig()
         if raw_ledger is not None:
             self.__dict__["raw_ledger"] = raw_ledger
+        if raw_plan is not None:
+            self.__dict__["raw_plan"] = readers.conform_plan(raw_plan, self.cfg.month_columns)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: ForecastConfig | None = None) -> "ForecastContext":
@@ -137,8 +146,27 @@ class ForecastContext:
     # Calendar ---------------------------------------------------------------
     @cached_property
     def holidays(self) -> DataFrame:
+        if self.paths.holiday_calendar is None:
+            return calendar.us_federal_holidays(self.spark, *self.years).select("holiday_date").distinct()
         return calendar.holiday_dates(self.holiday_list, self.cfg.holiday_kinds)
 
+    @cached_property
+    def years(self) -> tuple[int, int]:
+        """First and last year that an expected payment may fall in, with one more on either side.
+
+        Found from the invoices that are dated, the plan's months and the longest payment lag.
+        """
+        cfg = self.cfg
+        earliest = cfg.cutoff - dt.timedelta(days=cfg.max_age_days)
+        serial = F.greatest("doc_date", "due_date")
+        waiting = (F.col("status") == ledger.OPEN) & serial_on_or_after(F.col("doc_date"), earliest)
+        lag = F.when(F.col("status") == ledger.SETTLED, F.col("dso_days"))
+        found = self.raw_ledger.agg(F.max(F.when(waiting, serial)).alias("last"), F.max(lag).alias("lag")).first()
+        plan_end = serial_of(cfg.cutoff) + 31 * (len(cfg.month_columns) + 1)
+        longest = max(found["lag"] or 0.0, cfg.default_lag)
+        last = max(found["last"] or 0.0, plan_end) + longest
+        return earliest.year - 1, (SERIAL_EPOCH + dt.timedelta(days=last)).year + 1
+
     @cached_property
     def calendar(self) -> DataFrame:
         return calendar.business_calendar(self.spark, self.holidays, self.cfg.calendar_start, self.cfg.calendar_end)
@@ -148,8 +176,10 @@ class ForecastContext:
         key = _calendar_key(self.spark, self.paths.holiday_calendar, self.cfg)
         if key is not None and key in _LOOKUPS:
             return _LOOKUPS[key]
+        # Every holiday lies within the span, so outside it only weekends close a day.
         pad = dt.timedelta(days=31)
-        first, last = self.cfg.dating_span
+        days = self.holidays.agg(F.min("holiday_date"), F.max("holiday_date")).first()
+        first, last = (d or self.cfg.cutoff for d in days)
         wide = calendar.business_calendar(self.spark, self.holidays, first - pad, last + pad)
         lookup = BusinessDays.from_calendar(wide)
         if key is not None:

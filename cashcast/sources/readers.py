@@ -111,14 +111,18 @@ def read_ledger(spark: SparkSession, path: str, fmt: str | None = None, where: C
     return read_table(spark, path, schemas.LEDGER, schemas.LEDGER_CSV_NAMES, fmt, where)
 
 
-def read_revenue_plan(
-    spark: SparkSession, path: str, fmt: str | None = None, months: tuple[str, ...] | None = None
-) -> DataFrame:
-    """The revenue plan, with the amount columns named in ``months`` (else those of the declared schema)."""
+def conform_plan(rows: DataFrame, months: tuple[str, ...] | None = None) -> DataFrame:
+    """The plan with the amount columns named in ``months`` (else those of the declared schema); none may lack."""
     keys = [f for f in schemas.REVENUE_PLAN.fields if f.dataType != schemas.MONEY]
     months = months or tuple(f.name for f in schemas.REVENUE_PLAN.fields if f.dataType == schemas.MONEY)
     schema = StructType([*keys, *(StructField(m, schemas.MONEY) for m in months)])
-    return read_table(spark, path, schema, {**schemas.PLAN_CSV_NAMES, **{month_header(m): m for m in months}}, fmt)
+    return conform(rows, schema, {**schemas.PLAN_CSV_NAMES, **{month_header(m): m for m in months}})
+
+
+def read_revenue_plan(
+    spark: SparkSession, path: str, fmt: str | None = None, months: tuple[str, ...] | None = None
+) -> DataFrame:
+    return conform_plan(load_raw(spark, path, fmt), months)
 
 
 def month_header(column: str) -> str:
