@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
+from cashcast.functions.dates import utc_date
 from cashcast.operators import (
     behaviour,
     calendar,
     cash_quantiles,
     lag_windows,
     ledger,
+    name_matching,
     plan,
     pooling,
     quality,
@@ -327,6 +329,12 @@ def unmapped_plan_rows(spark: SparkSession, data_dir: str, cfg: ForecastConfig |
     return plan.unmapped_plan_rows(c.plan, c.mapping, c.cfg)
 
 
+def plan_name_matching(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Ledger customers with a similar name for plan lines that match no mapping row."""
+    c = _ctx(spark, data_dir, cfg)
+    return name_matching.match_plan_names(plan.unmapped_plan_rows(c.plan, c.mapping, c.cfg), c.ledger)
+
+
 def plan_enrichment_audit(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     c = _ctx(spark, data_dir, cfg)
     return plan.plan_enrichment_audit(c.plan, c.mapping, c.habits, c.cfg)
@@ -411,6 +419,15 @@ def ledger_snapshot_merge(spark: SparkSession, data_dir: str, cfg: ForecastConfi
     return snapshot.latest_lines(_ctx(spark, data_dir, cfg).raw_ledger)
 
 
+def current_ledger_lines(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Current version of every line of the change feed: what arrived before the cutoff's month, then the rest merged in."""
+    c = _ctx(spark, data_dir, cfg)
+    earlier = F.coalesce(utc_date(F.col("extracted_at")) < F.lit(c.cfg.month_start), F.lit(True))
+    path = run_folder(spark, "current-lines")
+    snapshot.merge_into_buckets(c.ledger_versions.where(earlier), path, "line_id")
+    return snapshot.merge_into_buckets(c.ledger_versions.where(~earlier), path, "line_id")
+
+
 # Scenarios -----------------------------------------------------------------------------
 def ladder_parameter_sweep(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Weekly open-invoice cash for a grid of ladder gaps and lead days."""

@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from cashcast.plans.snapshot import merge_extract, merge_extract_into_table
+from pyspark.sql.types import LongType, StructField, StructType
+
+from cashcast.plans.snapshot import latest_lines, merge_extract, merge_extract_into_table, merge_into_buckets
 from cashcast.sources.schemas import LEDGER
 
 
@@ -39,3 +41,37 @@ def test_open_invoice_resent_as_paid_leaves_one_row(spark):
     rows = [_row("INV1", "100.00", 1), _row("INV1", "100.00", 9, paid=45420.0, status="past")]
     merged = merge_extract(spark.createDataFrame(rows[:1], LEDGER), spark.createDataFrame(rows[1:], LEDGER)).collect()
     assert [(r.status, r.collection_date) for r in merged] == [("past", 45420.0)]
+
+
+def _files(path):
+    return {str(f): f.stat().st_mtime_ns for f in path.glob("merge-*/bucket=*/*.parquet")}
+
+
+def test_merge_rewrites_touched_buckets_only(spark, tmp_path):
+    """Three extracts merged one by one give the table of a merge of all rows at once."""
+    first = [_row(f"INV{i}", "100.00", 1) for i in range(200)]
+    paid = [_row("INV3", "100.00", 5, paid=45420.0, status="past"), _row("INV7", "90.00", 5), _row("NEW", "1.00", 5)]
+    again = [_row("INV3", "100.00", 5, paid=45420.0, status="past")]
+    table, seen = tmp_path / "table", {}
+    for extract in (first, paid, again, []):
+        current = merge_into_buckets(spark.createDataFrame(extract, LEDGER), str(table), buckets=16)
+        files = _files(table)
+        assert seen.items() <= files.items()
+        assert len(files) - len(seen) <= min(16, len(extract))
+        seen = files
+    assert sorted(map(str, current.collect())) == sorted(map(str, latest_lines(spark.createDataFrame(first + paid + again, LEDGER)).collect()))
+
+
+def test_line_ids_settle_what_columns_cannot(spark, tmp_path):
+    """An amended due date, a reversed payment, and one of two equal halves paid."""
+    def version(line, day, **changes):
+        return {**dict(zip(LEDGER.names, _row("INV", "50.00", day), strict=True)), "line_id": line, **changes}
+
+    schema = StructType([*LEDGER.fields, StructField("line_id", LongType())])
+    first = [version(1, 1), version(2, 1, status="past"), version(3, 1), version(4, 1)]
+    later = [version(1, 2, due_date=45500.0), version(2, 2), version(4, 2, status="past", collection_date=45420.0)]
+    for rows in (first, later):
+        current = merge_into_buckets(spark.createDataFrame(rows, schema), str(tmp_path / "t"), "line_id")
+    found = {r.line_id: (r.status, r.due_date, r.extracted_at.day) for r in current.collect()}
+    assert current.count() == 4
+    assert found == {1: ("present", 45500.0, 2), 2: ("present", 45430.0, 2), 3: ("present", 45430.0, 1), 4: ("past", 45430.0, 2)}
