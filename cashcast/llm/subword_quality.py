@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashcast.llm.samples import labelled_sample
+from cashcast.llm.samples import fit_in_task, labelled_rows
 from cashcast.llm.tables import masked, unmasked
 from cashcast.llm.text_blocks import Block, blocks, per_row
 
@@ -104,8 +104,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     Rows with a null id or label, or a label other than 0 and 1, are not used. Without any usable
     row every document gets a score of one half.
     """
-    texts, marks = labelled_sample(docs, labels, id_column, text_column, label_column, TRAINING_DOCUMENTS)
-    return train(texts, marks)
+    return fit_in_task(labelled_rows(docs, labels, id_column, text_column, label_column, TRAINING_DOCUMENTS), train)
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
