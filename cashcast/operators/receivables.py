@@ -346,7 +346,7 @@ def grain_fallback_dating(
     rows = kept_open_rows(ledger, cfg)
     for i, (grain, keys) in enumerate(order):
         lad = payment_ladder(stats.filter(F.col("grain") == grain), cfg.ladder_gap_days, keys=keys)
-        rows = rows.join(lad.withColumnRenamed("ladder", f"_l{i}"), keys, "left")
+        rows = _spread_join(rows, lad.withColumnRenamed("ladder", f"_l{i}"), keys)
     ladder = F.coalesce(*[F.col(f"_l{i}") for i in range(len(order))])
     grain = F.lit(None).cast("string")
     for i, (name, _) in reversed(list(enumerate(order))):
@@ -363,9 +363,8 @@ def forward_business_day_shift(
     ledger: DataFrame, stats: DataFrame, bdays: BusinessDays, cfg: ForecastConfig
 ) -> DataFrame:
     """Invoice date plus the customer's median lag, rolled forward to a business day."""
-    rows = kept_open_rows(ledger, cfg).join(
-        stats.select(*LADDER_KEYS, F.col("median").alias("median_lag")), LADDER_KEYS, "left"
-    )
+    medians = stats.select(*LADDER_KEYS, F.col("median").alias("median_lag"))
+    rows = _spread_join(kept_open_rows(ledger, cfg), medians, LADDER_KEYS)
     d = F.date_add(F.col("doc_date"), F.bround("median_lag", 0).cast("int"))
     shifted = bdays.next_business(d)
     return rows.select(

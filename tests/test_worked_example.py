@@ -1,10 +1,15 @@
 """The small worked example: hand-derived statistics, dates and weekly cash."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from cashcast.config import DEFAULT
+from cashcast.operators import plan, quality, receivables
 from cashcast.operators.calendar import us_federal_holidays
 from cashcast.plans import catalog
 from tests.fixtures import write_inputs
@@ -141,3 +146,71 @@ def test_unmapped_and_audit(spark, folder):
 def test_plan_reconciliation_law(spark, folder):
     for r in catalog.plan_reconciliation(spark, folder).collect():
         assert r.forecast == r.scheduled - r.placeholder - r.before_cutoff
+
+
+def test_lags_per_weekday(spark, folder):
+    """Paid on Wednesdays after 20, 30 and 45 days and on Fridays after 30 and 75."""
+    rows = {r.collection_weekday: tuple(r[3:]) for r in catalog.weekday_lag_summary(spark, folder).collect()}
+    assert rows == {"Wednesday": (3, 95, pytest.approx(95 / 3)), "Friday": (2, 105, 52.5), "ALL": (5, 200, 40.0)}
+
+
+def test_mode_frequency(spark, folder):
+    assert [tuple(r) for r in catalog.mode_frequency(spark, folder).collect()] == [("CO", "C1", 2)]
+
+
+def test_median_shift_rolls_forward_only(spark, folder):
+    """30 days after the invoice dates are all Wednesdays; a median of 34 leads to Sundays, so to the Mondays after."""
+    rows = {r.ref_nbr: (r.shifted_date, r.shifted_weekday) for r in catalog.forward_business_day_shift(spark, folder).collect()}
+    assert rows == {
+        "I1": (D(2024, 8, 14), "Wednesday"), "I2": (D(2024, 7, 10), "Wednesday"), "I3": (D(2024, 5, 15), "Wednesday"), "I5": (None, None)
+    }
+    c = catalog._ctx(spark, folder)
+    slower = c.customer_statistics.withColumn("median", F.lit(34.0))
+    rows = receivables.forward_business_day_shift(c.open_ledger, slower, c.business_days, c.cfg).collect()
+    assert {r.ref_nbr: r.shifted_date for r in rows}["I1"] == D(2024, 8, 19)
+
+
+def test_holidays_among_due_dates(spark):
+    """The Fourth of July twice, a holiday on a Saturday, a plain Sunday and no date."""
+    days = [D(2024, 7, 4), D(2024, 7, 4), D(2023, 11, 11), D(2024, 7, 7), None]
+    holidays = us_federal_holidays(spark, 2023, 2024).select("holiday_date").distinct()
+    rows = quality.holiday_flag(spark.createDataFrame([(d,) for d in days], "due_date date"), holidays).collect()
+    assert {tuple(r) for r in rows} == {(D(2024, 7, 4), True, 2), (D(2023, 11, 11), True, 1), (D(2024, 7, 7), False, 1)}
+
+
+def test_dating_around_the_cutoff(spark, folder):
+    """I1 + 30 days is 17 days after the cutoff, so a week earlier; I2 + 51 is 3 days after, so two days after it.
+
+    That Tuesday moves to the Wednesday on which the customer pays.
+    """
+    rows = {r.ref_nbr: r.predicted_date for r in catalog.cutoff_window_dating(spark, folder).collect()}
+    assert rows == {"I1": D(2024, 8, 7), "I2": D(2024, 7, 31), "I3": None, "I5": None}
+
+
+def test_stricter_plan_filters(spark, folder):
+    """Only the mapped line is left; an invoice of 2024-08-20 in the ledger means that August is billed."""
+    rows = {(r.invoice_date, r.amount) for r in catalog.extra_plan_filters(spark, folder).collect()}
+    assert rows == {(D(2024, 8, 12), 200), (D(2024, 10, 12), 400)}
+    c = catalog._ctx(spark, folder)
+    billed = spark.createDataFrame([(D(2024, 8, 20),)], "doc_date date")
+    assert [r.invoice_date for r in plan.strict_forecast_records(c.schedule, billed, c.cfg).collect()] == [D(2024, 10, 12)]
+
+
+def test_final_dates_leave_the_weekend(spark):
+    """Saturday and Sunday move to Monday 08-05, the first day of week 2."""
+    days = [("sat", D(2024, 8, 3)), ("sun", D(2024, 8, 4)), ("fri", D(2024, 8, 2)), ("none", None)]
+    detail = spark.createDataFrame([(r, "C", d) for r, d in days], "ref_nbr string, cust_id string, final_date date")
+    rows = {r.ref_nbr: (r.rolled_date, r.days_ahead, r.week) for r in receivables.final_weekend_roll(detail, DEFAULT).collect()}
+    monday = (D(2024, 8, 5), 8, 2)
+    assert rows == {"sat": monday, "sun": monday, "fri": (D(2024, 8, 2), 5, 1), "none": (None, None, None)}
+
+
+def test_due_date_steps_until_after_the_cutoff(spark):
+    """At most three dates, 14 days apart: the due date, one step later and two steps later."""
+    steps = {
+        D(2024, 7, 31): D(2024, 7, 31), D(2024, 7, 28): D(2024, 8, 11), D(2024, 7, 1): D(2024, 7, 29),
+        D(2024, 6, 30): None, D(2024, 1, 5): None, None: None,
+    }
+    cfg = replace(DEFAULT, fallback_steps=3, fallback_step_days=14)
+    rows = spark.createDataFrame([(d,) for d in steps], "due date").select("due", receivables.fallback_date(F.col("due"), cfg)).collect()
+    assert dict(map(tuple, rows)) == steps
