@@ -112,3 +112,28 @@ class BusinessDays:
         start = F.struct(d.alias("d"), F.lit(False).alias("done"))
         folded = F.aggregate(prefs, start, step, lambda acc: acc["d"])
         return F.when(F.size(prefs) == 0, self.adjust(d)).otherwise(folded)
+
+
+@dataclass(frozen=True)
+class CalendarChoice(BusinessDays):
+    """Several calendars of one span, one after the other in the same lookup.
+
+    ``choice`` is the number of each row's calendar, from 0.
+    """
+
+    count: int = 1
+    choice: Column | None = None
+
+    @classmethod
+    def of(cls, calendars: list[BusinessDays], choice: Column) -> "CalendarChoice":
+        """Put calendars together that begin on the same day and are equally long."""
+        adjust = tuple(o for c in calendars for o in c.adjust_offsets)
+        forward = tuple(o for c in calendars for o in c.forward_offsets)
+        if len({(c.first_day, len(c.adjust_offsets)) for c in calendars}) != 1 or len(adjust) > MAX_CALENDAR_DAYS:
+            raise ValueError(f"calendars must have one span and at most {MAX_CALENDAR_DAYS} days together")
+        return cls(calendars[0].first_day, adjust, forward, len(calendars), choice)
+
+    def _offset(self, d: Column, table: Column, size: int, outside: Column) -> Column:
+        idx, days = F.datediff(d, F.lit(self.first_day)), size // self.count
+        inside = (idx >= 0) & (idx < days)
+        return F.when(inside, F.try_element_at(table, self.choice * days + idx + 1)).otherwise(outside)

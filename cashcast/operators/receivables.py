@@ -373,6 +373,25 @@ def forward_business_day_shift(
     )
 
 
+def local_calendar_forecast(
+    ledger: DataFrame,
+    ladders: DataFrame,
+    profiles: DataFrame,
+    usual: BusinessDays,
+    local: BusinessDays,
+    cfg: ForecastConfig,
+) -> DataFrame:
+    """Weekly cash per company_id on its own business days, and how many invoices these date otherwise."""
+    rows = attach_habits(kept_open_rows(ledger, cfg), ladders, profiles)
+    date, before = (first_after(snapped_rungs(days, cfg.lead_days), cfg.cutoff) for days in (local, usual))
+    rows = rows.select("company_id", "amount", date.alias("date"), before.alias("before")).where("date is not null")
+    return rows.groupBy("company_id", forecast_week(days_after(F.col("date"), cfg.cutoff)).alias("week")).agg(
+        F.sum("amount").cast("decimal(18,2)").alias("amount"),
+        F.count("*").alias("invoices"),
+        F.count_if(~F.col("date").eqNullSafe(F.col("before"))).alias("changed_invoices"),
+    )
+
+
 # Age bands of the aging report as (label, lowest age, highest age); ages are
 # days from invoice date to cutoff, negative for invoices dated later.
 AGE_BANDS = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
@@ -75,3 +75,29 @@ def cash_range_forecast(ledger: DataFrame, history: DataFrame, cfg: ForecastConf
         F.sum(F.col("amount") * F.col("chance")).alias("expected_amount"),
         F.sqrt(F.sum(F.col("squares") * F.col("chance") * (1 - F.col("chance")))).alias("stddev"),
     )
+
+
+def credit_adjusted_forecast(detail: DataFrame, credits: DataFrame) -> DataFrame:
+    """Weekly cash of dated invoices after customers deduct their open credits from what they pay first.
+
+    ``credits`` has company, cust_id and amount, positive. Credit beyond a customer's dated invoices is in
+    a row with a null week. Invoices are added up per customer and day first, so that a large
+    customer has a few hundred rows to go through.
+    """
+    days = detail.where("final_date is not null").groupBy(*LADDER_KEYS, "final_date", "week").agg(F.sum("amount").alias("gross"))
+    in_order = Window.partitionBy(*LADDER_KEYS).orderBy("final_date")
+    days = days.withColumns({"due": F.sum("gross").over(in_order), "last": F.lead("week").over(in_order).isNull()})
+    rows = days.join(credits.groupBy(*LADDER_KEYS).agg(F.sum("amount").alias("credit")), LADDER_KEYS, "full")
+    gross, due, credit = (F.coalesce(c, F.lit(0)) for c in ("gross", "due", "credit"))
+    used = F.greatest(F.least(gross, credit - due + gross), F.lit(0))
+    unused = F.when(F.coalesce("last", F.lit(True)), F.greatest(credit - due, F.lit(0))).otherwise(0)
+
+    def entry(week: Column, invoiced: Column, deducted: Column) -> Column:
+        money = "decimal(28,2)"
+        return F.struct(week.cast("int").alias("week"), invoiced.cast(money).alias("gross"), deducted.cast(money).alias("credit"))
+
+    entries = F.array(entry(F.col("week"), gross, used), entry(F.lit(None), F.lit(0), unused))
+    rows = rows.select(F.inline(entries)).where("week is not null or credit > 0")
+    sums = rows.groupBy("week").agg(F.sum("gross").alias("gross"), F.sum("credit").alias("credit"))
+    amounts = {"gross_amount": F.col("gross"), "credit_amount": F.col("credit"), "net_amount": F.col("gross") - F.col("credit")}
+    return sums.select("week", *(c.cast("decimal(18,2)").alias(n) for n, c in amounts.items()))

@@ -32,7 +32,7 @@ from cashcast.operators import (
     survival,
 )
 from cashcast.operators.receivables import DASHBOARD_COLUMNS
-from cashcast.plans import backtest, snapshot
+from cashcast.plans import backtest, bridge, snapshot
 from cashcast.plans.context import ForecastContext
 from cashcast.session import run_folder
 
@@ -259,6 +259,14 @@ def forward_business_day_shift(spark: SparkSession, data_dir: str, cfg: Forecast
     return receivables.forward_business_day_shift(c.open_ledger, c.customer_statistics, c.business_days, c.cfg)
 
 
+def local_calendar_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Weekly open-invoice cash per selling company, dated on its own country's business days."""
+    c = _ctx(spark, data_dir, cfg)
+    return receivables.local_calendar_forecast(
+        c.open_ledger, c.ladders, c.profile_numbers, c.business_days, c.company_business_days, c.cfg
+    )
+
+
 def receivables_aging_buckets(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Open receivables per company and age band at the cutoff."""
     c = _ctx(spark, data_dir, cfg)
@@ -447,6 +455,25 @@ def weekly_cash_quantiles(spark: SparkSession, data_dir: str, cfg: ForecastConfi
     return cash_quantiles.weekly_cash_quantiles(c.open_ledger, c.history, c.cfg)
 
 
+def credit_adjusted_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Weekly open-invoice cash after customers deduct their open credits."""
+    c = _ctx(spark, data_dir, cfg)
+    # Cleaning drops amounts that are not positive, so credits are cleaned with their sign reversed.
+    credits = ledger.clean_ledger(c.raw_ledger_where(F.col("amount") < 0).withColumn("amount", -F.col("amount")))
+    return scenarios.credit_adjusted_forecast(c.detail, ledger.open_rows(credits))
+
+
+def forecast_change_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    cfg: ForecastConfig | None = None,
+    first: dt.date = dt.date(2024, 7, 21),
+    second: dt.date = dt.date(2024, 7, 28),
+) -> DataFrame:
+    """What changed expected weekly cash between two forecasts."""
+    return bridge.forecast_change_bridge(_ctx(spark, data_dir, cfg), first, second)
+
+
 def plan_billing_gap(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Revenue planned for the cutoff month that is missing from invoices and forecast."""
     c = _ctx(spark, data_dir, cfg)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.config import ForecastConfig
-from cashcast.functions.business_days import BusinessDays
+from cashcast.functions.business_days import BusinessDays, CalendarChoice
 from cashcast.functions.dates import SERIAL_EPOCH, serial_of, serial_on_or_after
 from cashcast.operators import behaviour, calendar, ledger, plan, receivables, statistics
 from cashcast.sources import readers, schemas
@@ -32,13 +32,14 @@ class InputPaths:
     owner_map: str | None = None
     holiday_calendar: str | None = None
     ledger_versions: str | None = None
+    company_holidays: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str, suffix: str = ".parquet") -> "InputPaths":
         def p(name: str) -> str:
             return os.path.join(folder, name + suffix)
 
-        names = ("ledger", "revenue_plan", "customer_map", "owner_map", "holiday_calendar", "ledger_versions")
+        names = ("ledger", "revenue_plan", "customer_map", "owner_map", "holiday_calendar", "ledger_versions", "company_holidays")
         return cls(*map(p, names))
 
 
@@ -186,6 +187,30 @@ class ForecastContext:
             _LOOKUPS[key] = lookup
         return lookup
 
+    @cached_property
+    def company_business_days(self) -> CalendarChoice:
+        """Business days by the holidays of each row's company_id; those without a list keep the usual ones.
+
+        Lists are kept by hand, so there are few. One calendar is built for each.
+        """
+        listed = readers.load_raw(self.spark, self.paths.company_holidays)
+        day = F.when(F.col("kind").isin("public", "observed"), F.col("holiday_date"))
+        lists = listed.groupBy(F.upper("company_id").alias("company_id")).agg(F.collect_set(day).alias("days")).collect()
+        usual = [r.holiday_date for r in self.holidays.collect()]
+        own = {r.company_id: r.days for r in lists if r.company_id is not None}
+        pad = dt.timedelta(days=31)
+        every = [d for days in (usual, *own.values()) for d in days] or [self.cfg.cutoff]
+        span = min(every) - pad, max(every) + pad
+
+        def build(days: list[dt.date]) -> BusinessDays:
+            holidays = self.spark.createDataFrame([(d,) for d in days], "holiday_date date")
+            return BusinessDays.from_calendar(calendar.business_calendar(self.spark, holidays, *span))
+
+        numbers = F.lit(0)
+        for i, company in enumerate(own, 1):
+            numbers = F.when(F.col("company_id") == company, i).otherwise(numbers)
+        return CalendarChoice.of([build(usual), *map(build, own.values())], numbers)
+
     # Customer habits ----------------------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
