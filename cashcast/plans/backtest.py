@@ -21,11 +21,23 @@ from cashcast.functions.dates import forecast_week
 from cashcast.functions.ladders import first_after
 from cashcast.operators import behaviour, receivables, statistics
 from cashcast.operators.ledger import open_rows, settled_rows, with_age
+from cashcast.operators.payment_chance import HORIZON_DAYS, with_payment_chance
 
 # How far before the run's cutoff the replay happens by default (13 weeks).
 DEFAULT_LOOKBACK_DAYS = 91
 
 
+def open_at(ledger: DataFrame, replay: dt.date, max_age_days: int) -> DataFrame:
+    """Invoices that were open and not too old at an earlier date: settled after it, or still open now."""
+    settled_later = settled_rows(ledger).filter(
+        (F.col("doc_date") <= F.lit(replay)) & (F.col("collection_date") > F.lit(replay))
+    )
+    still_open = open_rows(ledger).filter(F.col("doc_date") <= F.lit(replay)).withColumn(
+        "collection_date", F.lit(None).cast("date")
+    )
+    return with_age(settled_later.unionByName(still_open), replay, max_age_days).filter("kept")
+
+
 def replayed_invoices(ctx, replay: dt.date | None = None) -> tuple[DataFrame, dt.date]:
     """Invoices open at the replay date with the payment date predicted then, and that date.
 
@@ -44,14 +56,7 @@ def replayed_invoices(ctx, replay: dt.date | None = None) -> tuple[DataFrame, dt
     hist = statistics.history_rows(arrived, bcfg.history_start, paid_by=b)
     ladders = receivables.payment_ladder(statistics.customer_statistics(hist), bcfg.ladder_gap_days)
     profiles = behaviour.profile_numbers(behaviour.weekday_profile(known))
-    # Invoices open at the replay cutoff: settled after it, or still open now.
-    settled_later = settled_rows(ctx.ledger).filter(
-        (F.col("doc_date") <= F.lit(b)) & (F.col("collection_date") > F.lit(b))
-    )
-    still_open = open_rows(ctx.ledger).filter(F.col("doc_date") <= F.lit(b)).withColumn(
-        "collection_date", F.lit(None).cast("date")
-    )
-    test = with_age(settled_later.unionByName(still_open), b, bcfg.max_age_days).filter("kept")
+    test = open_at(ctx.ledger, b, bcfg.max_age_days)
     rows = receivables.attach_habits(test, ladders, profiles)
     rows = rows.withColumn("rung_dates", receivables.snapped_rungs(ctx.business_days, bcfg.lead_days))
     return rows.withColumn("predicted_date", first_after(F.col("rung_dates"), b)), b
@@ -118,3 +123,20 @@ def backtest_by_customer(ctx, backtest_cutoff: dt.date | None = None) -> DataFra
         F.avg(F.abs("error")).alias("mean_abs_error_days"),
         F.avg((F.abs("error") <= 7).cast("int")).alias("share_within_7"),
     )
+
+
+def payment_chance(ctx, test_date: dt.date | None = None) -> DataFrame:
+    """Chance of payment within four weeks, for invoices open at an earlier date and for those open today.
+
+    paid tells whether the earlier ones were; it is null for today's.
+    """
+    b = test_date or ctx.cfg.cutoff - dt.timedelta(days=DEFAULT_LOOKBACK_DAYS)
+    soon = F.coalesce(F.col("collection_date") <= F.lit(b + dt.timedelta(days=HORIZON_DAYS)), F.lit(False))
+    tested = open_at(ctx.ledger, b, ctx.cfg.max_age_days).withColumn("paid", soon)
+    today = receivables.kept_open_rows(ctx.ledger, ctx.cfg).withColumn("paid", F.lit(None).cast("boolean"))
+    columns = ["ref_nbr", "company", "cust_id", "customer_name", "doc_date", "amount", "chance", "paid"]
+    scored = [
+        with_payment_chance(rows, ctx.ledger, day).select(F.lit(day).alias("as_of"), *columns)
+        for rows, day in ((tested, b), (today, ctx.cfg.cutoff))
+    ]
+    return scored[0].unionByName(scored[1])

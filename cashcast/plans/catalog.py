@@ -31,6 +31,7 @@ from cashcast.operators import (
     statistics,
     survival,
 )
+from cashcast.operators.payment_chance import chance_errors
 from cashcast.operators.receivables import DASHBOARD_COLUMNS
 from cashcast.plans import backtest, bridge, snapshot
 from cashcast.plans.context import ForecastContext
@@ -283,6 +284,16 @@ def backtest_by_customer(spark: SparkSession, data_dir: str, cfg: ForecastConfig
     return backtest.backtest_by_customer(_ctx(spark, data_dir, cfg))
 
 
+def payment_chance(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """How likely open invoices are to be paid within four weeks, with a test on an earlier date."""
+    return backtest.payment_chance(_ctx(spark, data_dir, cfg))
+
+
+def payment_chance_errors(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
+    """Test error of the payment chances next to that of the plain share of paid invoices."""
+    return chance_errors(backtest.payment_chance(_ctx(spark, data_dir, cfg)))
+
+
 def receivables_rollforward(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Each month's change in open receivables per company, from opening to closing balance."""
     return rollforward.receivables_rollforward(_ctx(spark, data_dir, cfg).ledger_versions)

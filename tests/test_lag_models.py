@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cashcast.operators.calendar import us_federal_holidays
 from cashcast.operators.lag_windows import month_number, window_blocks, window_lag_statistics, write_lag_blocks
+from cashcast.operators.payment_chance import with_payment_chance
 from cashcast.operators.pooling import pooled_customer_lag, pooled_lag_backtest
 from cashcast.operators.survival import payment_survival_curve
 from cashcast.plans import catalog
@@ -87,6 +88,25 @@ def test_pooled_backtest_by_hand(spark):
     assert errors["pooled"][0] == 2
 
 
+def test_payment_chance_by_hand(spark):
+    """Of all payments, 3 took longer than 15 days, and 2 of them at most 43: a share of 2/3.
+
+    Company A has 2 of the 3, of which 1 in time: (1 + 4 * 2/3) / (2 + 4). Its customer 1 has the same two.
+    A company without payments takes the share of all, and nothing took longer than 60 days.
+    """
+    day = dt.date(2024, 3, 31)
+    early = dt.date(2024, 1, 5)
+    rows = [("A", "1", "past", early, 10.0), ("A", "1", "past", early, 20.0), ("A", "1", "past", early, 50.0), ("B", "2", "past", early, 30.0)]
+    # Not known yet, too long ago, or not settled.
+    rows += [("A", "1", "past", early, 100.0), ("A", "1", "past", dt.date(2022, 1, 1), 40.0), ("A", "1", "present", early, None)]
+    waiting = [("A", "1", 15), ("A", "new", 15), ("C", "3", 15), ("A", "1", 60), ("A", "1", 15)]
+    waiting = spark.createDataFrame([(c, i, day - dt.timedelta(days=a)) for c, i, a in waiting], "company string, cust_id string, doc_date date")
+    found = sorted((r.company, r.cust_id, (day - r.doc_date).days, round(r.chance, 6)) for r in with_payment_chance(waiting, invoices(spark, rows), day).collect())
+    company = (1 + 4 * 2 / 3) / 6
+    own = round((1 + 4 * company) / 6, 6)
+    assert found == [("A", "1", 15, own), ("A", "1", 15, own), ("A", "1", 60, 0), ("A", "new", 15, round(company, 6)), ("C", "3", 15, round(2 / 3, 6))]
+
+
 def test_any_span_of_months_is_a_few_blocks():
     for first in range(24283, 24300):
         for last in range(first, first + 40):
