@@ -379,18 +379,7 @@ def combined_dashboard(spark: SparkSession, data_dir: str, cfg: ForecastConfig |
 
 def cash_forecast_run(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:
     """Weekly cash from open invoices and from planned invoices, one row per (source, week)."""
-    return weekly_cash(_ctx(spark, data_dir, cfg))
-
-
-def weekly_cash(c: ForecastContext) -> DataFrame:
-    """Weekly cash of any forecasting run, one row per (source, week)."""
-    ar = receivables.weekly_receivables_with_dates(c.detail).select(
-        F.lit("receivables").alias("source"), "week", "amount", "earliest_date"
-    )
-    pl = plan.weekly_plan_cash(c.records).select(
-        F.lit("plan").alias("source"), "week", "amount", F.col("earliest_pay_date").alias("earliest_date")
-    )
-    return ar.unionByName(pl)
+    return _ctx(spark, data_dir, cfg).weekly_cash
 
 
 def daily_cash_outlook(spark: SparkSession, data_dir: str, cfg: ForecastConfig | None = None) -> DataFrame:

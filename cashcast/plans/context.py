@@ -282,3 +282,15 @@ class ForecastContext:
     @cached_property
     def records(self) -> DataFrame:
         return plan.forecast_records(self.schedule, self.cfg)
+
+    # Both sources ---------------------------------------------------------------
+    @cached_property
+    def weekly_cash(self) -> DataFrame:
+        """Weekly cash from open invoices and from planned invoices, one row per (source, week)."""
+        ar = receivables.weekly_receivables_with_dates(self.detail).select(
+            F.lit("receivables").alias("source"), "week", "amount", "earliest_date"
+        )
+        pl = plan.weekly_plan_cash(self.records).select(
+            F.lit("plan").alias("source"), "week", "amount", F.col("earliest_pay_date").alias("earliest_date")
+        )
+        return ar.unionByName(pl)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ class RunWriter:
 def input_state(spark: SparkSession, paths: InputPaths, cfg: ForecastConfig) -> str:
     """Text that changes whenever an input file or a parameter of a run does."""
     files = []
-    for path in filter(None, astuple(paths)):
+    for path in filter(None, (paths.ledger, paths.revenue_plan, paths.customer_map, paths.owner_map, paths.holiday_calendar)):
         stored = readers.load_raw(spark, path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
         files += sorted(map(str, stored.distinct().collect()))
     return hashlib.sha256(repr((cfg, files)).encode()).hexdigest()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cashcast.config import DEFAULT, ForecastConfig
 from cashcast.operators.calendar import us_federal_holidays
-from cashcast.plans.catalog import weekly_cash
 from cashcast.plans.context import ForecastContext, InputPaths
 from cashcast.sources import schemas
 from tests.fixtures import ledger_rows, plan_rows, write_inputs
@@ -27,7 +26,7 @@ def test_plan_must_start_with_the_cutoff_month(spark, paths):
     with pytest.raises(ValueError, match="must start with that of the cutoff"):
         replace(DEFAULT, cutoff=later)
     with pytest.raises(ValueError, match="fcst_2025_02"):
-        weekly_cash(ForecastContext(spark, paths, ForecastConfig(cutoff=later)))
+        _ = ForecastContext(spark, paths, ForecastConfig(cutoff=later)).weekly_cash
 
 
 def test_holidays_are_generated_for_every_year_reached(spark, paths):
@@ -41,7 +40,7 @@ def test_holidays_are_generated_for_every_year_reached(spark, paths):
     assert ctx.years[0] <= 2027 and ctx.years[1] >= 2028
     day = spark.range(1).select(ctx.business_days.next_business(F.lit(dt.date(2027, 12, 31)))).first()[0]
     assert day == dt.date(2028, 1, 3)
-    dates = weekly_cash(ctx).select("earliest_date").distinct()
+    dates = ctx.weekly_cash.select("earliest_date").distinct()
     assert dates.count() > 1
     assert dates.where(ctx.business_days.next_business(F.col("earliest_date")) != F.col("earliest_date")).count() == 0
 
