@@ -232,6 +232,20 @@ def test_toxicity_ignores_groups():
     assert fair[1][bad].sum() + fair[2] > 0
 
 
+def test_toxicity_held_out(spark, empty):
+    """Made up: every third text has an insult; the label table has odd rows, and the texts a column named score."""
+    texts = [(i, " ".join(words(20, i) + ["idiots" if i % 3 == 0 else "friends"]), int(i % 3 == 0), "x") for i in range(240)]
+    frame = spark.createDataFrame([*texts, (900, None, None, "x"), (901, "", 7, "x")], "doc_id long, text string, toxic int, score string")
+    model = toxicity.fit_toxicity(frame, frame.where("doc_id < 180 or doc_id >= 900").select("doc_id", "toxic"))
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(frame, model).collect()}
+    assert len(found) == 242 and all(0 <= s <= 1 for s in found.values())
+    assert all((found[i] >= 0.5) == (i % 3 == 0) for i in range(180, 240))
+    assert found[900] == found[901] < 0.5
+    none = toxicity.fit_toxicity(frame, frame.limit(0).select("doc_id", "toxic"))
+    assert {r.score for r in toxicity.score_toxicity(frame, none).collect()} == {0.5}
+    assert toxicity.score_toxicity(empty, model).count() == 0
+
+
 def test_tree_is_a_proper_code():
     times = np.random.default_rng(0).poisson(0.05, (4**3, 256))
     assert np.allclose((10.0 ** context_tree.mixed_table(times, 3, 4)).sum(axis=1), 1, atol=1e-4)
