@@ -3,13 +3,14 @@
 A block holds whole texts one after another, each followed by one space, so a word
 never runs from one text into the next. Null texts are read as empty. A block has at
 least one text and otherwise about ``BLOCK_BYTES`` bytes, which bounds memory however
-many rows an Arrow batch has; only a single text larger than that makes a larger block.
+many rows an Arrow batch has; only a single text larger than that makes a larger block,
+which is hashed window by window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -42,7 +43,7 @@ _powers = {_ODD: np.ones(1, np.uint64), _ODD_INVERSE: np.ones(1, np.uint64)}
 
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]
@@ -55,6 +56,7 @@ class Block:
     first: int
     data: np.ndarray
     starts: np.ndarray
+    _summed: tuple[int, np.ndarray] | None = field(default=None, init=False, repr=False)
 
     @property
     def rows(self) -> int:
@@ -76,15 +78,38 @@ class Block:
         """Number of words before each text; the last entry counts all words."""
         return np.searchsorted(self.words[0], self.starts)
 
-    @cached_property
-    def _sums(self) -> np.ndarray:
-        terms = _BYTE_VALUES[self.data] * _power(_ODD, len(self.data))
-        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+    def _sums(self, at: int) -> np.ndarray:
+        """Running sums over the two windows of ``BLOCK_BYTES`` from byte ``at`` on; the last ones are kept."""
+        if self._summed is None or self._summed[0] != at:
+            data = self.data[at : at + 2 * BLOCK_BYTES]
+            terms = _BYTE_VALUES[data] * _power(_ODD, len(data))
+            self._summed = at, np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+        return self._summed[1]
+
+    def _sum_of(self, start: int, end: int) -> int:
+        """What the sums give for one byte range of any length."""
+        total = 0
+        for at in range(start, end, BLOCK_BYTES):
+            piece = self.data[at : min(at + BLOCK_BYTES, end)]
+            terms = _BYTE_VALUES[piece] * _power(_ODD, len(piece))
+            total += int(terms.sum()) * pow(_ODD, at - start, 1 << 64)
+        return total % (1 << 64)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hash of each byte range; equal strings have equal hashes wherever they stand."""
-        inverse = _power(_ODD_INVERSE, len(self.data) + 1)
-        return mix((self._sums[ends] - self._sums[starts]) * inverse[starts])
+        """64-bit hash of each byte range; equal strings have equal hashes wherever they stand.
+
+        The ranges come in order of their starts.
+        """
+        sums = np.zeros(len(starts), np.uint64)
+        for at in range(0, len(self.data), BLOCK_BYTES):
+            first, stop = np.searchsorted(starts, (at, at + BLOCK_BYTES))
+            if first < stop:
+                run, left = self._sums(at), starts[first:stop] - at
+                right = np.minimum(ends[first:stop] - at, len(run) - 1)
+                sums[first:stop] = (run[right] - run[left]) * _power(_ODD_INVERSE, BLOCK_BYTES)[left]
+        for i in np.flatnonzero(ends - starts > BLOCK_BYTES):
+            sums[i] = self._sum_of(int(starts[i]), int(ends[i]))
+        return mix(sums)
 
 
 def blocks(column: pa.Array) -> Iterator[Block]:
