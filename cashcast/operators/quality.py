@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cashcast.operators.ledger import OPEN, SETTLED, settled_rows
 from cashcast.sources.schemas import LEDGER
 
 RAW_COLUMNS = [f.name for f in LEDGER.fields]
+#: Whole rows that a task compares, which bounds its memory however large the ledger is.
+TASK_ROWS = 500_000
 
 # Reasons a raw row is set aside, in report order.
 QUARANTINE_REASONS = (
@@ -43,9 +46,16 @@ def ledger_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_ledger_rows(raw: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column, null equal to null, with more than one row."""
+    """Groups of rows equal in every column, null equal to null, with more than one row.
+
+    Hardly any rows are equal, so rows are dealt out before they are grouped: a group-by alone would first
+    collect almost all rows of each file split in memory.
+    """
+    # Grouping takes 0.0 and -0.0 for equal but dealing out does not, so it goes by the other columns.
+    exact = [f.name for f in LEDGER.fields if not isinstance(f.dataType, DoubleType)]
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        raw.repartition(raw.count() // TASK_ROWS + 1, *exact)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
