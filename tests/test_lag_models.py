@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cashcast.operators import lag_windows
 from cashcast.operators.calendar import us_federal_holidays
 from cashcast.operators.lag_windows import month_number, window_blocks, window_lag_statistics, write_lag_blocks
 from cashcast.operators.payment_chance import with_payment_chance
@@ -144,3 +145,16 @@ def test_backtest_by_customer_by_hand(spark, tmp_path):
     # Nothing had reached the extract by then, so no rung dates the two.
     late = catalog.backtest_by_customer(spark, folder).collect()
     assert [tuple(r) for r in late] == [("CO", "C1", None, None, 2, 200, None, None, None)]
+
+
+def test_windows_share_one_pass_over_a_customers_counts(spark, tmp_path, monkeypatch):
+    """Counts are not repeated per window, and a customer may span what a task looks at together."""
+    monkeypatch.setattr(lag_windows, "CHUNK", 3)
+    rows = [("A", c, "past", dt.date(2024, m, 1), float(d)) for c in ("x", "y") for m in (1, 2, 3) for d in (1, 2, 2, 9)]
+    path = str(tmp_path / "blocks")
+    write_lag_blocks(invoices(spark, rows), path)
+    windows = [(dt.date(2024, 3, 1), n) for n in (1, 2, 3)]
+    found = window_lag_statistics(spark, path, windows)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    got = {(r.cust_id, r.months): (r["count"], r.mean, r.median, r.mode, r.p100) for r in found.collect()}
+    assert got == {(c, n): (4 * n, 3.5, 2.0, 2.0, 9.0) for c in ("x", "y") for n in (1, 2, 3)}
