@@ -34,7 +34,9 @@ OUTSIDE = 0.002
 #: Waves are worked out for so many numbers at a time.
 CELLS = 1 << 18
 #: A row costs thousands of steps, so rows are dealt to more tasks than their size asks for.
-TASK_ROWS, MOST_TASKS = 10_000, 10_000
+TASK_ROWS, MOST_TASKS = 10_000, 1_000
+#: The tasks' products are multiplied in slices of so many waves, since there may be many products.
+SLICE = 128
 
 
 @dataclass(frozen=True)
@@ -89,11 +91,23 @@ def _multiplier(ranges: dict[int, Range]) -> Callable[[Iterator[pa.RecordBatch]]
                 part = _product(amounts[here], times[here], chances[here], ranges[week])
                 products[week] = products.get(week, 1) * part
         for week, product in products.items():
-            yield pa.record_batch({"week": pa.array([week], pa.int32()), "product": pa.array([product.tobytes()], pa.binary())})
+            firsts = range(0, len(product), SLICE)
+            slices = [product[i : i + SLICE].tobytes() for i in firsts]
+            yield pa.record_batch({
+                "week": pa.array([week] * len(slices), pa.int32()), "first": pa.array(firsts, pa.int32()), "product": pa.array(slices, pa.binary()),
+            })
 
     return multiply
 
 
+def _multiplied(parts: pa.Table) -> pa.Table:
+    """The product of all tasks' products of one slice."""
+    product = np.array(1, complex)
+    for part in parts["product"]:
+        product = product * np.frombuffer(part.as_buffer(), complex)
+    return parts.slice(0, 1).set_column(2, "product", pa.array([product.tobytes()], pa.binary()))
+
+
 def quantiles(product: np.ndarray, week: Range) -> list[float]:
     """Amounts that the sum stays below with the chances in LEVELS."""
     frequency = 2 * np.pi / week.length * np.arange(week.waves)
@@ -109,7 +123,7 @@ def quantiles(product: np.ndarray, week: Range) -> list[float]:
 def _finisher(ranges: dict[int, Range]) -> Callable[[pa.Table], pa.Table]:
     def finish(parts: pa.Table) -> pa.Table:
         week = parts["week"][0].as_py()
-        product = np.prod([np.frombuffer(p.as_py(), complex) for p in parts["product"]], axis=0)
+        product = np.concatenate([np.frombuffer(p.as_py(), complex) for p in parts.sort_by("first")["product"]])
         found = quantiles(product, ranges[week])
         return pa.table({"week": pa.array([week], pa.int32()), **{n: [x] for n, x in zip(LEVELS, found, strict=True)}})
 
@@ -136,5 +150,7 @@ def weekly_cash_quantiles(ledger: DataFrame, history: DataFrame, cfg: ForecastCo
     weeks = rows.groupBy("week").agg(F.count("*").alias("rows"), *(F.sum(n * c).alias(name) for name, c in sums.items())).collect()
     ranges = {r.week: Range.of(r.mean, r.variance, r.fourth, r.total) for r in weeks}
     tasks = min(sum(r.rows for r in weeks) // TASK_ROWS + 1, MOST_TASKS)
-    products = rows.repartition(tasks).mapInArrow(_multiplier(ranges), "week int, product binary")
+    kind = "week int, first int, product binary"
+    products = rows.repartition(tasks).mapInArrow(_multiplier(ranges), kind)
+    products = products.groupBy("week", "first").applyInArrow(_multiplied, kind)
     return products.groupBy("week").applyInArrow(_finisher(ranges), "week int, " + ", ".join(f"{n} double" for n in LEVELS))

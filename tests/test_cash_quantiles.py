@@ -3,9 +3,12 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cashcast.operators.calendar import us_federal_holidays
+from cashcast.operators import cash_quantiles
 from cashcast.operators.cash_quantiles import LEVELS, Range, _product, quantiles
 from cashcast.plans import catalog
 from tests.fixtures import write_inputs
@@ -64,3 +67,20 @@ def test_weeks_by_hand(spark, tmp_path):
     assert rows[1] == pytest.approx((0, 0, 0, 0, 1000), abs=error)
     assert rows[3] == pytest.approx((0, 0, 0, 1000, 1000), abs=0.01 + 0.01 * 240000**0.5)
     assert rows[4] == pytest.approx((500,) * 5, abs=0.01)
+
+
+def test_products_of_many_tasks_meet_in_slices():
+    """No group holds whole products of all tasks; the slices multiply up to the product of all invoices."""
+    rng = np.random.default_rng(3)
+    a, p, n = rng.uniform(1, 100, 40), rng.uniform(0.1, 0.9, 40), np.ones(40, np.int64)
+    week = Range.of((a * p).sum(), (a**2 * p * (1 - p)).sum(), 0.0, a.sum())
+    parts = []
+    for i in (0, 20):
+        batch = pa.record_batch({"week": np.ones(20, np.int32), "amount": a[i : i + 20], "times": n[i : i + 20], "chance": p[i : i + 20]})
+        parts += cash_quantiles._multiplier({1: week})([batch])
+    table = pa.Table.from_batches(parts)
+    assert max(len(x.as_py()) for x in table["product"]) <= 16 * cash_quantiles.SLICE
+    slices = [table.filter(pc.equal(table["first"], first)) for first in sorted(set(table["first"].to_pylist()))]
+    whole = pa.concat_tables(cash_quantiles._multiplied(s) for s in reversed(slices))
+    found = cash_quantiles._finisher({1: week})(whole).to_pylist()[0]
+    assert np.allclose([found[k] for k in LEVELS], quantiles(_product(a, n, p, week), week))
