@@ -54,3 +54,21 @@ def test_forecast_reads_exports_directly(spark, tmp_path):
 
 def test_month_header():
     assert readers.month_header("fcst_2024_07") == "Jul'24 Fcst"
+
+
+def test_large_exports_are_read_by_many_tasks(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    lines = [f'"{i}","M\xfcller, ""{i}"""' for i in range(2000)]
+    plain.write_text("\n".join(['"id","name"', *lines]), encoding="latin-1")
+    broken.write_text("\n".join(['"id","name"', *lines, '"x","two\nlines"']), encoding="latin-1")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = readers.load_raw(spark, str(plain))
+        assert rows.rdd.getNumPartitions() > 4
+        assert {(r.id, r.name) for r in rows.collect()} == {(str(i), f'M\xfcller, "{i}"') for i in range(2000)}
+        # A text with a line break keeps it.
+        found = readers.load_raw(spark, str(broken))
+        assert found.count() == 2001 and found.where("id = 'x'").first().name == "two\nlines"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
