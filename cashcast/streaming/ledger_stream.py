@@ -26,6 +26,9 @@ from cashcast.session import run_folder
 from cashcast.sources.readers import conform
 from cashcast.sources.schemas import LEDGER
 
+#: Files that a task writes at once, one per status; with more statuses the rest is sorted first.
+STATUS_WRITERS = 16
+
 
 def ledger_file_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
@@ -107,6 +110,8 @@ def maintain_weekly_receivables(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = clean_ledger(conform(batch, LEDGER))
+        # A file per status is kept open, instead of sorting all rows by status. The stream's session is its own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", STATUS_WRITERS)
         rows.write.mode("overwrite").partitionBy("status").parquet(f"{ledger_dir}/batch={batch_id}")
         # The schema is given, since a batch without usable rows leaves no files to infer it from.
         written = spark.read.schema(rows.schema)

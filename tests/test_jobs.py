@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cashcast.operators import ledger
 from cashcast.operators.calendar import us_federal_holidays
 from cashcast.plans import catalog, jobs
 from cashcast.plans.context import InputPaths
@@ -162,3 +163,20 @@ def test_stream_accepts_a_first_batch_without_usable_rows_and_stops_on_lost_stat
     raw.coalesce(1).write.mode("append").parquet(source)
     with pytest.raises(StreamingQueryException):
         _maintain(spark, folder, source, run)
+
+
+def test_stream_writes_rows_without_sorting_them(spark, folder, monkeypatch):
+    """Rows are written by status; sorting a whole extract for that would spill it to disk."""
+    sessions = []
+
+    def cleaned(rows):
+        sessions.append(rows.sparkSession)
+        return ledger.clean_ledger(rows)
+
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(ledger_stream, "clean_ledger", cleaned)
+    ledger_stream.open_receivables_stream(spark, folder)
+    assert {s.conf.get(name) for s in sessions} == {str(ledger_stream.STATUS_WRITERS)}
+    # Other work of the session is written as before.
+    assert spark.conf.get(name, None) == before
